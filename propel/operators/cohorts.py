@@ -86,3 +86,29 @@ def scoring_population(accounts: DataFrame, run_date) -> DataFrame:
                    & (F.upper(F.col("sor_id")) == SCORED_SYSTEM))
             .select(*KEYS, "sor_id", F.col("home_area_cd").alias("area_cd"))
             .distinct())
+
+
+def account_open_until(accounts: DataFrame) -> DataFrame:
+    """Per key: whether any row is open (no termination) and the latest termination."""
+    return accounts.groupBy(*KEYS).agg(
+        F.max(F.col("acct_term_dt").isNull()).alias("_any_open"),
+        F.max("acct_term_dt").alias("_last_term"))
+
+
+def upgrade_cohorts(purchases: DataFrame, accounts: DataFrame, months) -> DataFrame:
+    """``upgrade_cohort`` for several report months in one pass over purchases.
+
+    Returns ``rpt_mth, cust_id, acct_num, upg_dt``.  An account qualifies for
+    month M when some account row is open or terminated after M-1's end.
+    """
+    months = [month_start(m) for m in months]
+    upgrades = (purchases
+                .where((F.col("fin_upg_flag") == UPGRADE_FLAG)
+                       & F.col("rpt_mth").isin(months)
+                       & (F.trunc("pymnt_dt", "month") == F.col("rpt_mth")))
+                .groupBy("rpt_mth", *KEYS)
+                .agg(F.max("pymnt_dt").alias("upg_dt")))
+    prior_end = F.date_sub(F.col("rpt_mth"), 1)
+    return (upgrades.join(account_open_until(accounts), KEYS, "inner")
+            .where(F.col("_any_open") | (F.col("_last_term") > prior_end))
+            .select("rpt_mth", *KEYS, "upg_dt"))
