@@ -91,11 +91,12 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet",
     """Drop and recreate a catalog table from ``df``; safe to rerun.
 
     The data is written through a rebalance so the table does not end up as
-    many small files.
+    many small files.  ``df`` must not read the table it replaces.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = compacted(df, *partition_by).write.format(fmt).mode("overwrite")
+    writer = (compacted(df, *partition_by).write.format(fmt).mode("overwrite")
+              .option("path", table_location(spark, table)))
     if options:
         writer = writer.options(**options)
     if partition_by:
@@ -104,6 +105,17 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet",
     return spark.table(table)
 
 
+def table_location(spark, table: str) -> str:
+    """Storage folder of a published table: ``<output root>/tables/<name>``.
+
+    Tables are registered with an explicit location so a rerun in a new
+    session (whose catalog may not know the table) replaces the same files.
+    """
+    from ..session import join_path, output_root
+
+    return join_path(output_root(spark), "tables", table.replace(".", "/"))
+
+
 def replace_orc_table(df: DataFrame, table: str) -> DataFrame:
     """``replace_table`` as ZLIB-compressed ORC with the published stripe settings."""
     return replace_table(df, table, fmt="orc", options=ORC_TABLE_OPTIONS)
