@@ -62,7 +62,7 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False,
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     fmt: str = "parquet") -> DataFrame:
+                     fmt: str = "parquet") -> str:
     """Replace only the partitions present in ``df``; other partitions stay.
 
     Dynamic partition overwrite makes a rerun of one month (or one model and
@@ -75,7 +75,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by)
      .format(fmt)
      .save(path))
-    return df.sparkSession.read.format(fmt).load(path)
+    return path
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
