@@ -255,3 +255,50 @@ WITH ts AS ({TRAINING_SET_MONTH_SQL}),
 SELECT ts.*, area.area_cd, rf.recency_acc_dig, rf.recency_dig_2yr, rf.acc_recency_mf, rf.freq_acc_upg_acc_2yrs
 FROM ts LEFT JOIN area USING (cust_id, acct_num) LEFT JOIN rf USING (cust_id, acct_num)
 """
+
+TRAINING_SET_BACKFILL_SQL = """
+WITH months AS (SELECT unnest(generate_series(DATE '2023-07-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS m),
+cohort AS (
+  SELECT mo.m, p.cust_id, p.acct_num, max(p.pymnt_dt) AS upg_dt
+  FROM months mo JOIN purchases p ON p.rpt_mth = mo.m
+   AND p.pymnt_dt BETWEEN mo.m AND last_day(mo.m) AND p.fin_upg_flag = 'Y'
+  WHERE EXISTS (SELECT 1 FROM accounts a WHERE a.cust_id = p.cust_id AND a.acct_num = p.acct_num
+                AND (a.acct_term_dt IS NULL OR a.acct_term_dt > mo.m - INTERVAL 1 DAY))
+  GROUP BY mo.m, p.cust_id, p.acct_num),
+target AS (
+  SELECT rpt_mth AS m, cust_id, acct_num, max(pymnt_dt) AS pymnt_dt FROM purchases
+  WHERE eqp_class_desc = 'Accessories' AND sls_dist_chnl_type_cd = 'N'
+    AND date_trunc('month', pymnt_dt)::DATE = rpt_mth
+  GROUP BY rpt_mth, cust_id, acct_num),
+snap AS (
+  SELECT m, cust_id, acct_num, total_lines_on_acct, acct_active_loan_cnt, acct_tenure_mnths
+  FROM (SELECT mo.m, s.*, row_number() OVER (PARTITION BY mo.m, s.cust_id, s.acct_num
+            ORDER BY s.total_lines_on_acct DESC NULLS LAST, s.acct_active_loan_cnt DESC NULLS LAST,
+                     s.acct_tenure_mnths DESC NULLS LAST) AS rn
+        FROM months mo JOIN account_snapshot s
+          ON s.rpt_mth = (mo.m - INTERVAL 1 MONTH)::DATE AND s.base_mth IS NOT NULL) x
+  WHERE rn = 1),
+tr AS (
+  SELECT mo.m, p.cust_id, p.acct_num, p.sls_dist_chnl_type_cd AS ch,
+         sum(p.item_price_amt) AS rev, sum(p.net_sales) AS units
+  FROM months mo JOIN purchases p
+    ON lower(p.eqp_class_desc) = 'accessories' AND p.pymnt_dt >= (mo.m - INTERVAL 24 MONTH)::DATE
+   AND p.pymnt_dt < mo.m AND p.rpt_mth < mo.m
+  GROUP BY mo.m, p.cust_id, p.acct_num, p.sls_dist_chnl_type_cd
+  HAVING sum(p.net_sales) > 0),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY m, cust_id, acct_num
+                                               ORDER BY rev DESC NULLS LAST, ch ASC NULLS LAST) AS rn FROM tr) x
+  WHERE rn = 1)
+SELECT c.m AS rpt_mth, c.cust_id, c.acct_num,
+       CAST(CASE WHEN t.pymnt_dt = c.upg_dt THEN 1 END AS INTEGER) AS acc_flag,
+       CAST(coalesce(s.total_lines_on_acct, 0) AS INTEGER) AS total_lines_on_acct,
+       CAST(coalesce(s.acct_active_loan_cnt, 0) AS INTEGER) AS acct_active_loan_cnt,
+       CAST(coalesce(s.acct_tenure_mnths, 0) AS INTEGER) AS acct_tenure_mths,
+       CAST(coalesce(round(b.rev, 2), 0) AS DECIMAL(28,2)) AS rev_last_2yr_purchase,
+       CAST(coalesce(b.units, 0) AS BIGINT) AS tot_accssry_purchase
+FROM cohort c
+LEFT JOIN target t ON t.m = c.m AND t.cust_id = c.cust_id AND t.acct_num = c.acct_num
+LEFT JOIN snap s ON s.m = c.m AND s.cust_id = c.cust_id AND s.acct_num = c.acct_num
+LEFT JOIN best b ON b.m = c.m AND b.cust_id = c.cust_id AND b.acct_num = c.acct_num
+"""
