@@ -230,3 +230,59 @@ def minority_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = training_rows(spark, source_dir)
     cols = [c if c != "acc_flag" else "label" for c in rows.columns if c != "label"]
     return sampling.oversample_minority(rows, "label", seed=42).select(*cols)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+def _training_table_sql():
+    from .training_data import MODEL_FEATURE_TABLE_SQL
+
+    return MODEL_FEATURE_TABLE_SQL
+
+
+RECENCY_MAX_FILL_VALUES_SQL = (
+    "WITH t AS (" + _training_table_sql() + ") "
+    "SELECT 'recency_acc_dig' AS column_name, max(recency_acc_dig)::DOUBLE AS fill_value FROM t "
+    "UNION ALL SELECT 'recency_dig_2yr', max(recency_dig_2yr)::DOUBLE FROM t "
+    "UNION ALL SELECT 'acc_recency_mf', max(acc_recency_mf)::DOUBLE FROM t")
+
+_BIN_SQL = ("CASE WHEN {c} IS NULL THEN NULL " + " ".join(
+    "WHEN {c} < %s THEN %d.0" % (edge, i) for i, edge in enumerate([0, 1, 2])) + " ELSE 3.0 END")
+_UNITS_BIN_SQL = ("CASE WHEN {c} IS NULL THEN NULL " + " ".join(
+    "WHEN {c} < %s THEN %d.0" % (edge, i) for i, edge in enumerate([0, 1, 2, 3])) + " ELSE 4.0 END")
+
+FIXED_BINS_SQL = (
+    "SELECT cust_id, acct_num, (" + _BIN_SQL.format(c="freq_acc_upg_acc_2yrs") + ")::DOUBLE AS freq_acc_upg_acc_2yrs_bkt, "
+    "(" + _UNITS_BIN_SQL.format(c="tot_accssry_purchase") + ")::DOUBLE AS tot_accssry_purchase_bkt "
+    "FROM (" + _training_table_sql() + ") t")
+
+CATEGORY_INDEX_FIT_SQL = (
+    "SELECT area_cd, frequency, (row_number() OVER (ORDER BY frequency DESC, area_cd) - 1)::DOUBLE AS area_idx "
+    "FROM (SELECT area_cd, count(*)::BIGINT AS frequency FROM (" + _training_table_sql() + ") t "
+    "WHERE area_cd IS NOT NULL GROUP BY area_cd) g")
+
+
+def _preprocess_sql():
+    from .scoring_data import SCORING_FEATURES_MONTH_SQL
+    from .training_data import _RECENCY_SQL
+
+    return (
+        "WITH t AS (" + _training_table_sql() + "), "
+        "mx AS (SELECT max(recency_acc_dig) AS a, max(recency_dig_2yr) AS b, max(acc_recency_mf) AS c FROM t), "
+        "idx AS (SELECT area_cd, row_number() OVER (ORDER BY frequency DESC, area_cd) - 1 AS i FROM "
+        "(SELECT area_cd, count(*) AS frequency FROM t WHERE area_cd IS NOT NULL GROUP BY area_cd) g), "
+        "n AS (SELECT count(*) AS k FROM idx), "
+        "s AS (" + SCORING_FEATURES_MONTH_SQL + "), "
+        "rf AS (" + _RECENCY_SQL.format(base="s") + ") "
+        "SELECT s.cust_id, s.acct_num, s.total_lines_on_acct, s.acct_active_loan_cnt, s.acct_tenure_mths, "
+        "s.rev_last_2yr_purchase, coalesce(rf.recency_acc_dig::DOUBLE, mx.a)::DOUBLE AS recency_acc_dig, "
+        "coalesce(rf.recency_dig_2yr::DOUBLE, mx.b)::DOUBLE AS recency_dig_2yr, "
+        "coalesce(rf.acc_recency_mf::DOUBLE, mx.c)::DOUBLE AS acc_recency_mf, "
+        "(" + _BIN_SQL.format(c="rf.freq_acc_upg_acc_2yrs") + ")::DOUBLE AS freq_acc_upg_acc_2yrs_bkt, "
+        "(" + _UNITS_BIN_SQL.format(c="s.tot_accssry_purchase") + ")::DOUBLE AS tot_accssry_purchase_bkt, "
+        "coalesce(idx.i, n.k)::DOUBLE AS area_idx "
+        "FROM s LEFT JOIN rf USING (cust_id, acct_num) LEFT JOIN idx ON idx.area_cd = s.area_cd, mx, n")
+
+
+PREPROCESS_FIT_APPLY_SQL = _preprocess_sql()
