@@ -158,3 +158,62 @@ def assemble_training_set(labelled: DataFrame, snapshot_feats: DataFrame,
         *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in SNAPSHOT_COLUMNS],
         F.coalesce(F.col("rev_last_2yr_purchase"), F.lit(0).cast(MONEY)).cast(MONEY).alias("rev_last_2yr_purchase"),
         F.coalesce(F.col("tot_accssry_purchase"), F.lit(0)).cast("bigint").alias("tot_accssry_purchase"))
+
+
+# ---------------------------------------------------------------------------
+# Several report months in one pass
+
+def snapshot_features_by_month(base: DataFrame, snapshot: DataFrame, months) -> DataFrame:
+    """``snapshot_features`` for each (rpt_mth, account) of a multi-month base."""
+    from ..functions.dates import add_months
+
+    priors = [add_months(m, -1) for m in months]
+    snap = (snapshot
+            .where(F.col("rpt_mth").isin(priors) & F.col("base_mth").isNotNull())
+            .groupBy(F.add_months(F.col("rpt_mth"), 1).alias("rpt_mth"), *KEYS)
+            .agg(F.max(F.struct("total_lines_on_acct", "acct_active_loan_cnt",
+                                "acct_tenure_mnths")).alias("_s")))
+    return (snap.join(base.select("rpt_mth", *KEYS), ["rpt_mth", *KEYS], "left_semi")
+            .select("rpt_mth", *KEYS,
+                    F.coalesce(F.col("_s.total_lines_on_acct"), F.lit(0)).alias("total_lines_on_acct"),
+                    F.coalesce(F.col("_s.acct_active_loan_cnt"), F.lit(0)).alias("acct_active_loan_cnt"),
+                    F.coalesce(F.col("_s.acct_tenure_mnths"), F.lit(0)).alias("acct_tenure_mths")))
+
+
+def trailing_features_by_month(base: DataFrame, purchases: DataFrame, months, history_months: int = 24) -> DataFrame:
+    """``trailing_accessory_features`` for many report months from one scan.
+
+    Lines are first summed per (account, channel, payment month, report
+    month).  A payment month ``p`` reported in ``r`` belongs to the window of
+    report month M when ``p < M``, ``r < M`` and ``p >= M - 24 months``, so
+    each partial sum is sent to at most ``len(months)`` windows and summed
+    again there.
+    """
+    from ..functions.dates import ReportWindow
+
+    windows = [ReportWindow.of(m, history_months) for m in months]
+    first, last = min(w.history_from for w in windows), max(w.month for w in windows)
+    partial = (purchases
+               .where((F.lower(F.col("eqp_class_desc")) == ACCESSORY_CLASS)
+                      & (F.col("pymnt_dt") >= F.lit(first)) & (F.col("pymnt_dt") < F.lit(last))
+                      & (F.col("rpt_mth") < F.lit(last)))
+               .groupBy(*KEYS, "sls_dist_chnl_type_cd", F.trunc("pymnt_dt", "month").alias("_pm"),
+                        F.col("rpt_mth").alias("_rm"))
+               .agg(F.sum("item_price_amt").alias("_rev"), F.sum("net_sales").alias("_units")))
+    month_list = F.array(*[F.lit(w.month) for w in windows])
+    targets = F.filter(month_list, lambda m: (F.col("_pm") < m) & (F.col("_rm") < m)
+                       & (F.col("_pm") >= F.add_months(m, -history_months)))
+    totals = (partial.select("*", F.explode(targets).alias("rpt_mth"))
+              .groupBy("rpt_mth", *KEYS, "sls_dist_chnl_type_cd")
+              .agg(F.sum("_rev").alias("revenue"), F.sum("_units").alias("units"))
+              .where(F.col("units") > 0))
+    best = first_row_per_key(
+        totals, ["rpt_mth", *KEYS],
+        order=[F.col("revenue").isNull(), -F.col("revenue"),
+               F.col("sls_dist_chnl_type_cd").isNull(), F.col("sls_dist_chnl_type_cd")],
+        columns=["revenue", "units"])
+    joined = base.select("rpt_mth", *KEYS).join(best, ["rpt_mth", *KEYS], "left")
+    return joined.select(
+        "rpt_mth", *KEYS,
+        F.coalesce(F.round(F.col("revenue"), 2).cast(MONEY), F.lit(0).cast(MONEY)).alias("rev_last_2yr_purchase"),
+        F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("tot_accssry_purchase"))

@@ -116,30 +116,61 @@ def model_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_model_feature_table(spark, source_dir, REPORT_MONTH, replace=True)
 
 
+def training_sets(purchases: DataFrame, accounts: DataFrame, snapshot: DataFrame, months) -> DataFrame:
+    """Training tables of several report months as one plan, tagged with ``rpt_mth``.
+
+    Cohorts, targets, snapshots and trailing windows of all months come from
+    one pass over each input instead of one pass per month.
+    """
+    months = [ReportWindow.of(m).month for m in months]
+    base = cohorts.upgrade_cohorts(purchases, accounts, months)
+    targets = (cohorts.monthly_targets(purchases).where(F.col("target_mth").isin(months))
+               .select(F.col("target_mth").alias("rpt_mth"), *KEYS, F.col("pymnt_dt").alias("_tgt")))
+    labelled = (base.join(targets, ["rpt_mth", *KEYS], "left")
+                .select("rpt_mth", *KEYS, F.when(F.col("_tgt") == F.col("upg_dt"), F.lit(1)).alias("acc_flag")))
+    snap = features.snapshot_features_by_month(base, snapshot, months)
+    trail = features.trailing_features_by_month(base, purchases, months)
+    out = labelled.join(snap, ["rpt_mth", *KEYS], "left").join(trail, ["rpt_mth", *KEYS], "left")
+    money = features.MONEY
+    return out.select(
+        "rpt_mth", *KEYS, F.col("acc_flag").cast("int").alias("acc_flag"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in features.SNAPSHOT_COLUMNS],
+        F.coalesce(F.col("rev_last_2yr_purchase"), F.lit(0).cast(money)).cast(money).alias("rev_last_2yr_purchase"),
+        F.coalesce(F.col("tot_accssry_purchase"), F.lit(0)).cast("bigint").alias("tot_accssry_purchase"))
+
+
 def backfill_training_sets(spark: SparkSession, source_dir: str, first=dt.date(2023, 7, 1),
                            last=REPORT_MONTH, out_root: str | None = None,
                            resume: bool = True) -> DataFrame:
     """Training tables for every month in [first, last], one partition per month.
 
-    Each month is an independent job written with dynamic partition
-    overwrite, so a rerun replaces only the months it writes.  With
-    ``resume`` a month whose partition already holds a success marker is
-    skipped, which makes a stopped backfill restartable without duplicates.
+    All pending months are computed in one plan and written with dynamic
+    partition overwrite, so a rerun replaces only the months it writes and
+    never duplicates rows.  With ``resume`` months whose partition already
+    holds a completed write are skipped, which makes a stopped backfill
+    restartable.
     """
     purchases, accounts, snapshot = _tables(spark, source_dir, "purchases", "accounts", "account_snapshot")
     root = join_path(out_root or output_root(spark), "training_set_backfill")
-    for month in month_starts(first, last):
-        marker = join_path(root, f"rpt_mth={month.isoformat()}", "_SUCCESS")
-        if resume and _path_exists(spark, marker):
-            continue
-        part = training_set(purchases, accounts, snapshot, month).withColumn("rpt_mth", F.lit(month))
-        write_partitions(part, root, ["rpt_mth"])
-    months = [m for m in month_starts(first, last)]
+    months = month_starts(first, last)
+    pending = [m for m in months
+               if not (resume and _path_exists(spark, join_path(root, f"rpt_mth={m.isoformat()}", "_DONE")))]
+    if pending:
+        write_partitions(training_sets(purchases, accounts, snapshot, pending), root, ["rpt_mth"])
+        for m in pending:
+            _touch(spark, join_path(root, f"rpt_mth={m.isoformat()}", "_DONE"))
     return (spark.read.parquet(root)
             .where(F.col("rpt_mth").isin(months))
             .select("rpt_mth", *TRAINING_COLUMNS))
 
 
+def _touch(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
 def _path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
