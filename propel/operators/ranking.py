@@ -65,16 +65,15 @@ def running_totals(distinct_values: DataFrame, group_cols: Sequence[str], value_
                         for c in sum_cols])
 
 
-def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int]) -> dict[int, float]:
-    """The value at each 1-based ascending rank among the non-NULL values of ``value_col``.
+def _value_counts(df: DataFrame, value_col: str) -> DataFrame:
+    return (df.where(F.col(value_col).isNotNull())
+            .groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
 
-    Only the requested values (at most ``len(ranks)`` rows) reach the driver.
-    """
+
+def _values_at_ranks(counts: DataFrame, value_col: str, ranks: Sequence[int]) -> dict[int, float]:
     ranks = sorted({int(r) for r in ranks})
     if not ranks:
         return {}
-    counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
     totals = running_totals(counts, [], value_col, ["_n"])
     wanted = F.array(*[F.lit(r) for r in ranks])
     hits = totals.select(value_col, F.explode(F.filter(
@@ -82,18 +81,43 @@ def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int]) -> dict
     return {row["_rank"]: row[value_col] for row in hits.collect()}
 
 
+def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int]) -> dict[int, float]:
+    """The value at each 1-based ascending rank among the non-NULL values of ``value_col``.
+
+    Only the requested values (at most ``len(ranks)`` rows) reach the driver.
+    """
+    return _values_at_ranks(_value_counts(df, value_col), value_col, ranks)
+
+
+def cut_ranks(n: int, num_buckets: int) -> list[int]:
+    """1-based ranks of the cuts: ``ceil((i / k) * n)`` evaluated in doubles."""
+    return [max(1, min(n, math.ceil((i / num_buckets) * n))) for i in range(1, num_buckets)]
+
+
+def exact_cuts_many(df: DataFrame, value_col: str, bucket_counts: Sequence[int]) -> tuple[dict[int, list[float]], int]:
+    """Exact cut points for several bucket counts from one pass over the values."""
+    from pyspark import StorageLevel
+
+    counts = _value_counts(df, value_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = counts.agg(F.sum("_n")).first()[0] or 0
+        if n == 0:
+            return {k: [] for k in bucket_counts}, 0
+        ranks = {k: cut_ranks(n, k) for k in bucket_counts}
+        at = _values_at_ranks(counts, value_col, [r for rs in ranks.values() for r in rs])
+        return {k: [float(at[r]) for r in rs] for k, rs in ranks.items()}, n
+    finally:
+        counts.unpersist()
+
+
 def exact_cuts(df: DataFrame, value_col: str, num_buckets: int) -> tuple[list[float], int]:
     """Cut points of ``num_buckets`` exact quantile buckets, and the row count.
 
     Cut ``i`` is the value at 1-based rank ``ceil((i / k) * n)``, evaluated in
     double precision as a quantile sketch with zero error does.
     """
-    n = df.where(F.col(value_col).isNotNull()).count()
-    if n == 0:
-        return [], 0
-    ranks = [max(1, min(n, math.ceil((i / num_buckets) * n))) for i in range(1, num_buckets)]
-    at = values_at_ranks(df, value_col, ranks)
-    return [float(at[r]) for r in ranks], n
+    cuts, n = exact_cuts_many(df, value_col, [num_buckets])
+    return cuts[num_buckets], n
 
 
 def bucketize_by_cuts(df: DataFrame, value_col: str, cuts: Sequence[float], out_col: str,
@@ -124,6 +148,15 @@ def quantile_bucket(df: DataFrame, value_col: str, num_buckets: int, out_col: st
     return bucketize_by_cuts(df, value_col, cuts, out_col, base=base)
 
 
+def quantile_buckets(df: DataFrame, value_col: str, outputs: dict[str, int], base: int = 1) -> DataFrame:
+    """Several exact quantile bucketings of one column (e.g. deciles and centiles)
+    with all cut points found in one pass."""
+    cuts, _ = exact_cuts_many(df, value_col, sorted(set(outputs.values())))
+    for out_col, k in outputs.items():
+        df = bucketize_by_cuts(df, value_col, cuts[k], out_col, base=base)
+    return df
+
+
 def high_score_flag(centile_col, cutoff: int = 75):
     """'Y' when the centile is strictly above ``cutoff``, else 'N'."""
     c = F.col(centile_col) if isinstance(centile_col, str) else centile_col

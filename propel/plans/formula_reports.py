@@ -69,8 +69,7 @@ def score_table(scored: DataFrame, prob_col: str, class_col: str, cutoff: int =
     probability; deciles and centiles are fitted on the batch.
     """
     df = scored.withColumn("orig_score_value", F.col(prob_col).cast("double"))
-    df = ranking.quantile_bucket(df, "orig_score_value", 10, "score_decile")
-    df = ranking.quantile_bucket(df, "orig_score_value", 100, "score_centile")
+    df = ranking.quantile_buckets(df, "orig_score_value", {"score_decile": 10, "score_centile": 100})
     return df.select(
         "sor_id", *KEYS, "rpt_mth", "score_model_id",
         F.col(class_col).cast("double").alias("score_value"),
