@@ -1,15 +1,16 @@
 """Validated loads: declared schemas, quarantine of bad rows, partitioned output.
 
 Each loader tags every input row with a failure ``reason`` (NULL when it
-passes) in one pass, persists that tagged frame, and writes the passing and
-failing rows from it, so the input is read and checked once.
+passes) and writes the passing and failing rows from that one tagged plan.
+The tagged rows are not cached: at full scale the input does not fit in
+memory, and since failing rows are rare the quarantine write is a cheap,
+column-pruned second pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,15 +82,15 @@ def _read_partitions(spark: SparkSession, path: str, cols: Sequence[str], values
 
 
 def load_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Write ``df`` with dynamic partition overwrite and return the partitions it wrote."""
+    """Write ``df`` with dynamic partition overwrite and return the partitions it wrote.
+
+    The partition values come from a column-pruned pass over ``df`` (a
+    bounded list: one entry per month or month and model).
+    """
     spark = df.sparkSession
     columns = df.columns
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        values = _written_partitions(df, by)
-        write_partitions(df, path, by)
-    finally:
-        df.unpersist()
+    values = _written_partitions(df, by)
+    write_partitions(df, path, by)
     return _read_partitions(spark, path, by, values, columns)
 
 
@@ -105,27 +106,19 @@ def ingest_purchases(spark: SparkSession, source_dir: str, out_root: str | None
     root = out_root or output_root(spark)
     purchases = read_table(spark, source_dir, "purchases", strict=True)
     accounts = read_table(spark, source_dir, "accounts")
-    tagged = purchase_checks(purchases, accounts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        failed = tagged.where(F.col("reason").isNotNull())
-        write_partitions(failed, join_path(root, "purchases_quarantine"), ["rpt_mth"])
-        clean = tagged.where(F.col("reason").isNull()).drop("reason")
-        return load_partitioned(clean, join_path(root, "purchases_clean"), ["rpt_mth"])
-    finally:
-        tagged.unpersist()
+    tagged = purchase_checks(purchases, accounts)
+    write_partitions(tagged.where(F.col("reason").isNotNull()), join_path(root, "purchases_quarantine"), ["rpt_mth"])
+    clean = tagged.where(F.col("reason").isNull()).drop("reason")
+    return load_partitioned(clean, join_path(root, "purchases_clean"), ["rpt_mth"])
 
 
 def ingest_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the account master: quarantine impossible rows, collapse exact repeats,
     and replace the clean account table.  Different versions of a key all stay."""
     accounts = read_table(spark, source_dir, "accounts", strict=True)
-    tagged = account_checks(accounts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(tagged.where(F.col("reason").isNotNull()), "accounts_quarantine")
-        clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
-        return replace_table(clean, "accounts_clean")
-    finally:
-        tagged.unpersist()
+    tagged = account_checks(accounts)
+    replace_table(tagged.where(F.col("reason").isNotNull()), "accounts_quarantine")
+    return replace_table(tagged.where(F.col("reason").isNull()).drop("reason").distinct(), "accounts_clean")
 
 
 def ingest_snapshots(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
@@ -133,14 +126,10 @@ def ingest_snapshots(spark: SparkSession, source_dir: str, out_root: str | None
     write passing rows partitioned by month.  Restated rows all stay."""
     root = out_root or output_root(spark)
     snapshot = read_table(spark, source_dir, "account_snapshot", strict=True)
-    tagged = snapshot_checks(snapshot).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitions(tagged.where(F.col("reason").isNotNull()),
-                         join_path(root, "snapshot_quarantine"), ["rpt_mth"])
-        clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
-        return load_partitioned(clean, join_path(root, "snapshot_clean"), ["rpt_mth"])
-    finally:
-        tagged.unpersist()
+    tagged = snapshot_checks(snapshot)
+    write_partitions(tagged.where(F.col("reason").isNotNull()), join_path(root, "snapshot_quarantine"), ["rpt_mth"])
+    clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    return load_partitioned(clean, join_path(root, "snapshot_clean"), ["rpt_mth"])
 
 
 def typed_visits(visits: DataFrame) -> DataFrame:
