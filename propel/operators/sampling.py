@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import portable_hash, unit_hash
+from ..session import ensure_checkpoint_dir
 from .ranking import running_totals
 
 
@@ -122,6 +123,7 @@ def nearest_neighbours(minority: DataFrame, id_col: str, feature_cols: Sequence[
     schema = T.StructType(pts.schema.fields + [
         T.StructField("_cell", T.IntegerType()), T.StructField("_r", T.DoubleType())])
     # A reliable checkpoint fixes the cell assignment for the three uses below.
+    ensure_checkpoint_dir(spark)
     cells = pts.mapInPandas(assign, schema).checkpoint(eager=True)
 
     radius = {r["_cell"]: r["_rad"] for r in cells.groupBy("_cell").agg(F.max("_r").alias("_rad")).collect()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .. import ACCOUNT_KEYS
 from ..operators import features, metrics, models, ranking, sampling
 from ..operators.preprocess import FREQUENCY_SPLITS, UNITS_SPLITS, MaxFillImputer
-from ..session import join_path, output_root
+from ..session import ensure_checkpoint_dir, join_path, output_root
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
 from .formula_reports import score_table
@@ -51,6 +51,7 @@ def train_gbt(train: DataFrame, seed: int = 42):
 
     Returns the combined pipeline model and the rebalanced, preprocessed rows.
     """
+    ensure_checkpoint_dir(train.sparkSession)  # boosted trees cut lineage every 12 iterations
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     prep = models.account_preprocessing().fit(train)
     prepared = prep.transform(train)

@@ -22,14 +22,31 @@ DEFAULT_CONF = {
 }
 
 
+# Starting point for a large cluster reading tens of terabytes.  Shuffles
+# start with many partitions and adaptive execution merges them towards
+# 256 MiB, splits skewed join partitions above 1 GiB, and broadcasts join
+# sides it has measured below 64 MiB at runtime.  Scans read 512 MiB splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(app_name: str = "propel", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the engine's defaults."""
+                  extra_conf: dict | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the engine's defaults.
+
+    ``cluster`` adds ``CLUSTER_CONF``; explicit arguments win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
