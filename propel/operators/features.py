@@ -27,12 +27,16 @@ RECENCY_COLUMNS = ["recency_acc_dig", "recency_dig_2yr", "acc_recency_mf"]
 FREQUENCY_COLUMNS = ["freq_acc_upg_acc_2yrs"]
 
 
-def snapshot_features(base: DataFrame, snapshot: DataFrame, month) -> DataFrame:
+def snapshot_features(base: DataFrame, snapshot: DataFrame, month, on=ACCOUNT_KEYS) -> DataFrame:
     """Lines, loans and tenure from the M-1 snapshot for each base account.
 
     Only snapshot rows inside the base (``base_mth`` set) count.  When a month
     is restated, the row with the most lines, then loans, then tenure wins
     (NULL lowest).  NULLs then become 0.  Accounts without a row are absent.
+
+    ``on=("cust_id",)`` matches on the customer only, as older extracts did:
+    each base account then takes the snapshot of the customer's lowest
+    account number.
     """
     w = ReportWindow.of(month)
     snap = (snapshot
@@ -40,11 +44,17 @@ def snapshot_features(base: DataFrame, snapshot: DataFrame, month) -> DataFrame:
             .groupBy(*KEYS)
             .agg(F.max(F.struct("total_lines_on_acct", "acct_active_loan_cnt",
                                 "acct_tenure_mnths")).alias("_s")))
-    return (snap.join(base.select(*KEYS), KEYS, "left_semi")
-            .select(*KEYS,
-                    F.coalesce(F.col("_s.total_lines_on_acct"), F.lit(0)).alias("total_lines_on_acct"),
-                    F.coalesce(F.col("_s.acct_active_loan_cnt"), F.lit(0)).alias("acct_active_loan_cnt"),
-                    F.coalesce(F.col("_s.acct_tenure_mnths"), F.lit(0)).alias("acct_tenure_mths")))
+    if list(on) == ["cust_id"]:
+        per_cust = (snap.groupBy("cust_id")
+                    .agg(F.min(F.struct(F.col("acct_num").alias("_a"), F.col("_s"))).alias("_p"))
+                    .select("cust_id", F.col("_p._s").alias("_s")))
+        snap = base.select(*KEYS).join(per_cust, ["cust_id"], "inner")
+    else:
+        snap = snap.join(base.select(*KEYS), KEYS, "left_semi")
+    return snap.select(*KEYS,
+                       F.coalesce(F.col("_s.total_lines_on_acct"), F.lit(0)).alias("total_lines_on_acct"),
+                       F.coalesce(F.col("_s.acct_active_loan_cnt"), F.lit(0)).alias("acct_active_loan_cnt"),
+                       F.coalesce(F.col("_s.acct_tenure_mnths"), F.lit(0)).alias("acct_tenure_mths"))
 
 
 def trailing_channel_totals(purchases: DataFrame, month, history_months: int = 24) -> DataFrame:

@@ -191,3 +191,8 @@ def category_rates(df: DataFrame, cols, label_col: str) -> DataFrame:
     return (stacked.groupBy("_kv.column_name", "_kv.category")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_y") == 1).alias("positives"))
             .withColumn("rate", F.col("positives") / F.col("rows")))
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name, so upper-case catalog extracts feed the same pipeline."""
+    return df.toDF(*[c.lower() for c in df.columns])

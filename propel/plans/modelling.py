@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import ACCOUNT_KEYS
 from ..operators import features, metrics, models, ranking, sampling
-from ..operators.preprocess import FREQUENCY_SPLITS, UNITS_SPLITS, MaxFillImputer
+from ..operators.preprocess import FREQUENCY_SPLITS, UNITS_SPLITS, MaxFillImputer, lowercase_columns
 from ..session import ensure_checkpoint_dir, join_path, output_root
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
@@ -30,7 +30,7 @@ def _inputs(spark, source_dir):
 def training_rows(spark: SparkSession, source_dir: str, month=REPORT_MONTH) -> DataFrame:
     """Model training table with ``label`` = acc_flag, NULL read as 0 (a double)."""
     purchases, accounts, snapshot = _inputs(spark, source_dir)
-    df = model_features(purchases, accounts, snapshot, month)
+    df = lowercase_columns(model_features(purchases, accounts, snapshot, month))
     return df.withColumn("label", F.coalesce(F.col("acc_flag"), F.lit(0)).cast("double"))
 
 
@@ -39,7 +39,7 @@ def scoring_input(spark: SparkSession, source_dir: str, run_date=RUN_DATE, model
     purchases, accounts, snapshot = _inputs(spark, source_dir)
     base = scoring_features(accounts, purchases, snapshot, run_date, model_id)
     recency = features.recency_frequency_features(base, purchases, run_date, prefilter=False)
-    return base.join(recency, KEYS, "left")
+    return lowercase_columns(base.join(recency, KEYS, "left"))
 
 
 def model_path(spark: SparkSession, name: str = MODEL_NAME) -> str:

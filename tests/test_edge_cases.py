@@ -234,3 +234,25 @@ def test_key_collision_counts_two_accounts(spark):
     df = spark.createDataFrame([(1, 23), (12, 3)], "cust_id bigint, acct_num bigint")
     r = distinct_account_count({"t": df}).first()
     assert (r["distinct_accounts"], r["glued_keys"]) == (2, 1)
+
+
+def test_customer_only_snapshot_join_takes_lowest_account(spark):
+    snap = spark.createDataFrame([
+        (1, 2, D(2024, 5, 1), D(2024, 5, 1), 4, 1, 10),
+        (1, 3, D(2024, 5, 1), D(2024, 5, 1), 7, 2, 20),
+    ], ACCOUNT_SNAPSHOT)
+    base = spark.createDataFrame([(1, 3), (1, 9)], "cust_id bigint, acct_num bigint")
+    own = {r["acct_num"]: r["total_lines_on_acct"] for r in features.snapshot_features(base, snap, M).collect()}
+    cust = {r["acct_num"]: r["total_lines_on_acct"]
+            for r in features.snapshot_features(base, snap, M, on=("cust_id",)).collect()}
+    assert own == {3: 7} and cust == {3: 4, 9: 4}
+
+
+def test_parameterized_sql_matches_dataframe_jobs(spark):
+    from propel.plans import sql_api, training_data
+    from tests.conftest import data_dir
+
+    d = data_dir("odd")
+    for sql_df, df in ((sql_api.monthly_target_sql(spark, d, "2024-06-01"), training_data.monthly_target(spark, d)),
+                       (sql_api.upgrade_cohort_sql(spark, d, "2024-06-01"), training_data.upgrade_cohort(spark, d))):
+        assert sorted(map(tuple, sql_df.collect())) == sorted(map(tuple, df.collect()))
