@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def scoring_features(accounts: DataFrame, purchases: DataFrame, snapshot: DataFr
     run month's last day.
     """
     month = ReportWindow.of(run_date).month
-    base = scoring_accounts(accounts, run_date)
+    # Account-level and reused by three branches: computed once, spilling to disk if large.
+    base = scoring_accounts(accounts, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     snap = features.snapshot_features(base, snapshot, month)
     trail = features.trailing_accessory_features(base, purchases, month)
     out = base.join(snap, KEYS, "left").join(trail, KEYS, "left")

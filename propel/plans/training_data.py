@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +60,13 @@ def recency_frequency_features(spark: SparkSession, source_dir: str, month=REPOR
 
 def training_set(purchases: DataFrame, accounts: DataFrame, snapshot: DataFrame, month,
                  same_day: bool = True) -> DataFrame:
-    """The labelled training table of one report month as one lazy plan."""
-    base = cohorts.upgrade_cohort(purchases, accounts, month)
+    """The labelled training table of one report month.
+
+    The month's cohort is small and feeds four branches of the plan, so it
+    is computed once and kept (memory, spilling to disk) instead of being
+    re-derived from the purchase table by each branch.
+    """
+    base = cohorts.upgrade_cohort(purchases, accounts, month).persist(StorageLevel.MEMORY_AND_DISK)
     target = cohorts.monthly_target(purchases, month)
     labelled = features.label_same_day(base, target, same_day=same_day)
     snap = features.snapshot_features(base, snapshot, month)
