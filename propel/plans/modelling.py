@@ -85,6 +85,40 @@ def class_mix(df: DataFrame, label_col: str, stage: str) -> DataFrame:
                          (100.0 * F.col("row_count") / F.sum("row_count").over(Window.partitionBy())).alias("pct"))
 
 
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def training_fingerprint(spark: SparkSession, source_dir: str, month) -> str:
+    """What a model was trained on: the input folder, the month and each input's size and time stamp."""
+    import json
+
+    from ..sources.tables import table_path
+
+    tables = {}
+    for name in ("purchases", "accounts", "account_snapshot"):
+        fs, hpath = _fs(spark, table_path(source_dir, name))
+        summary = fs.getContentSummary(hpath)
+        tables[name] = [summary.getLength(), fs.getFileStatus(hpath).getModificationTime()]
+    return json.dumps({"source": source_dir, "month": str(month), "tables": tables}, sort_keys=True)
+
+
+def _write_text(spark, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    return "\n".join(spark.sparkContext.textFile(path).collect())
+
+
 def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, path: str | None = None) -> DataFrame:
     """Train the accessory model, save it (overwriting an older one) and report its fit.
 
@@ -92,9 +126,11 @@ def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, pat
     ``gbt_class_mix`` table.  Returns one report row per split:
     ``train_resampled`` and ``train`` (the unsampled training rows).
     """
+    path = path or model_path(spark)
     train = training_rows(spark, source_dir, month)
     model, balanced = train_gbt(train)
-    model.write().overwrite().save(path or model_path(spark))
+    model.write().overwrite().save(path)
+    _write_text(spark, path + ".trained_on.json", training_fingerprint(spark, source_dir, month))
     replace_table(class_mix(train, "label", "before").unionByName(class_mix(balanced, "label", "after")),
                   "gbt_class_mix")
     report = fit_report(model, balanced, "train_resampled", prepared=True).unionByName(
@@ -110,9 +146,16 @@ def load_model(spark: SparkSession, path: str | None = None) -> PipelineModel:
     return PipelineModel.load(path or model_path(spark))
 
 
-def ensure_model(spark: SparkSession, source_dir: str, path: str | None = None) -> PipelineModel:
-    """Train and save the model on ``source_dir``'s tables, then load it from storage."""
-    train_and_save(spark, source_dir, path=path)
+def ensure_model(spark: SparkSession, source_dir: str, path: str | None = None,
+                 month=REPORT_MONTH) -> PipelineModel:
+    """Load the saved model; train and save it first when none was trained on these inputs.
+
+    A model is reused only when the record saved beside it names the same
+    input folder, month and input sizes and time stamps.
+    """
+    path = path or model_path(spark)
+    if _read_text(spark, path + ".trained_on.json") != training_fingerprint(spark, source_dir, month):
+        train_and_save(spark, source_dir, month, path=path)
     return load_model(spark, path)
 
 
