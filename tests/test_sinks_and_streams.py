@@ -112,3 +112,24 @@ def test_target_stream_updates_months(spark):
                                                      os.path.join(root, "ckpt"), max_files_per_trigger=2))
     got = stream.read_monthly_targets(spark, os.path.join(root, "out")).where("target_mth = DATE'2024-06-01'")
     assert_same(got.drop("target_mth"), d, training_data.MONTHLY_TARGET_SQL)
+
+
+def test_backfill_resumes_without_duplicates(spark):
+    import datetime as dt
+
+    out = tempfile.mkdtemp(prefix="bf-")
+    d = data_dir("sf0.001")
+    training_data.backfill_training_sets(spark, d, first=dt.date(2023, 7, 1), last=dt.date(2023, 12, 1), out_root=out)
+    resumed = training_data.backfill_training_sets(spark, d, out_root=out)
+    fresh = training_data.backfill_training_sets(spark, d, out_root=tempfile.mkdtemp(prefix="bf2-"), resume=False)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+    assert resumed.count() == resumed.select("rpt_mth", "cust_id", "acct_num").distinct().count()
+
+
+def test_scoring_features_are_zlib_orc(spark):
+    from propel.plans import scoring_data
+    from propel.sources.sinks import table_location
+
+    scoring_data.publish_scoring_features(spark, data_dir("sf0.001"), table="sf_orc_check")
+    files = [f for f in os.listdir(table_location(spark, "sf_orc_check").replace("file:", "")) if f.endswith(".orc")]
+    assert files and all(f.endswith(".zlib.orc") for f in files) and len(files) <= 2
