@@ -112,7 +112,13 @@ def nearest_neighbours(minority: DataFrame, id_col: str, feature_cols: Sequence[
     bc = spark.sparkContext.broadcast(pivots)
 
     def pivot_distances(x: np.ndarray) -> np.ndarray:
-        return np.sqrt(((x[:, None, :] - bc.value[None, :, :]) ** 2).sum(axis=2))
+        piv = bc.value
+        out = np.empty((len(x), len(piv)))
+        # Chunks keep the rows x pivots x features temporary near 4M values.
+        step = max(1, 4_000_000 // max(1, piv.size))
+        for s in range(0, len(x), step):
+            out[s:s + step] = np.sqrt(((x[s:s + step, None, :] - piv[None, :, :]) ** 2).sum(axis=2))
+        return out
 
     def assign(batches):
         for pdf in batches:
