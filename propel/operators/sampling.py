@@ -72,6 +72,37 @@ def nearest_neighbours(minority: DataFrame, id_col: str, feature_cols: Sequence[
                        seed: int = 42, cell_size: int = 2000) -> DataFrame:
     """Exact k nearest other minority rows of every minority row (Euclidean, ties by id).
 
+    Identical rows are handled first, so a large group of copies never lands
+    in one task: all copies sit at the same distance from any other row, so
+    only the ``k + 1`` smallest ids of a group can ever be someone's
+    neighbours.  Each row's rank within its group comes from sliced running
+    totals; the search below runs on those representatives, and rows of
+    groups with more than ``k`` members take the group's smallest other ids
+    at distance 0.
+    """
+    feats = list(feature_cols)
+    pts = minority.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(c) for c in feats])
+    counted = pts.withColumn("_one", F.lit(1)).withColumn("_v", F.col("_id").cast("double"))
+    ranked = running_totals(counted, feats, "_v", ["_one"]).withColumnRenamed("_one_below", "_pos")
+    sizes = pts.groupBy(*feats).agg(F.count(F.lit(1)).alias("_m"))
+    ranked = ranked.join(sizes, feats).select("_id", *feats, "_pos", "_m")
+    reps = ranked.where(F.col("_pos") <= k)
+    found = _cell_search(reps.select("_id", *feats), "_id", feats, k, seed, cell_size)
+    small = reps.where(F.col("_m") <= k).select(F.col("_id").alias("id"))
+    searched = found.join(small, "id", "left_semi")
+    firsts = reps.where(F.col("_m") > k).select(*feats, F.col("_id").alias("neighbour_id"))
+    copies = (ranked.where(F.col("_m") > k).select("_id", *feats)
+              .join(firsts, feats).where(F.col("neighbour_id") != F.col("_id"))
+              .select(F.col("_id").alias("id"), "neighbour_id", F.lit(0.0).alias("dist")))
+    by_id = Window.partitionBy("id").orderBy("neighbour_id")
+    copies = copies.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k)
+    return searched.select("id", "neighbour_id", "dist", "rank").unionByName(copies)
+
+
+def _cell_search(minority: DataFrame, id_col: str, feature_cols: Sequence[str], k: int = 5,
+                 seed: int = 42, cell_size: int = 2000) -> DataFrame:
+    """Exact k nearest other rows of every row by pivot cells (no large group of copies).
+
     Rows are grouped into cells around deterministic pivots.  Each row first
     finds its k nearest rows inside its own cell, which bounds its k-th
     distance ``r``.  The triangle inequality then rules out every cell whose

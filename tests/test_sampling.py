@@ -69,3 +69,18 @@ def test_smote_without_buyers_is_an_error(spark):
     df = spark.createDataFrame([(1, 0, 1.0)], "id long, flag int, a double")
     with pytest.raises(NoMinorityRows):
         sampling.smote(df, "flag", "id", ["a"])
+
+
+def test_nearest_neighbours_with_a_hot_group_of_copies(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(80, 2)).round(1), np.tile([[0.3, -0.2]], (120, 1))])
+    ids = np.arange(len(x)) * 7 % 1009
+    df = spark.createDataFrame([(int(i), *map(float, r)) for i, r in zip(ids, x)], "id long, a double, b double")
+    got = {}
+    for r in sampling.nearest_neighbours(df, "id", ["a", "b"], k=5, cell_size=50).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"]))
+    for j, i in enumerate(ids):
+        d = ((x - x[j]) ** 2).sum(axis=1)
+        d[j] = np.inf
+        want = [int(ids[t]) for t in np.lexsort((ids, d))[:5]]
+        assert [n for _, n in sorted(got[int(i)])] == want
