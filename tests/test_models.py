@@ -70,3 +70,15 @@ def test_prefix_forests_match_forests_of_their_trees(spark):
     for row in first:
         want = sum(t.predictProbability(row["features"])[1] for t in trees) / 10
         assert abs(got[row["obs_id"]] - want) < 1e-12
+
+
+def test_tune_and_save_reuses_recorded_grid(spark):
+    d = data_dir("sf0.001")
+    grid = models.forest_grid(trees=(5, 10), depths=(3,), leaves=(1,))
+    first = visit_model.tuned_grid(spark, d, grid).collect()
+    out = visit_model.tune_and_save(spark, d, path=tempfile.mkdtemp(prefix="rf-") + "/m", grid=grid).collect()
+    chosen = [r for r in first if r["chosen"]][0]
+    assert sorted(r["class_label"] for r in out) == [0, 1]
+    assert all(r["num_trees"] == chosen["num_trees"] and r["max_depth"] == chosen["max_depth"] for r in out)
+    assert sum(r["support"] for r in out) == visit_model.visits(spark, d).where("NOT is_train").count()
+    assert all(0 <= r[m] <= 1 for r in out for m in ("precision", "recall", "f1"))
