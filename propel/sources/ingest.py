@@ -31,13 +31,19 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def purchase_checks(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
+def known_accounts(accounts: DataFrame) -> DataFrame:
+    """Distinct account keys of the master, tagged for the purchase check join."""
+    return accounts.select(*KEYS).distinct().withColumn("_known", F.lit(True))
+
+
+def purchase_checks(purchases: DataFrame, accounts: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Purchase lines with ``reason``: unknown account, or reported before the payment month.
 
     Late lines (reported after the payment month) pass, and identical lines
-    are all kept, since lines have no key.
+    are all kept, since lines have no key.  ``known`` may pass precomputed
+    ``known_accounts`` (a stream reuses it for every micro-batch).
     """
-    known = accounts.select(*KEYS).distinct().withColumn("_known", F.lit(True))
+    known = known if known is not None else known_accounts(accounts)
     tagged = purchases.join(known, KEYS, "left")
     reason = first_failure([
         ("unknown_account", F.col("_known").isNull()),

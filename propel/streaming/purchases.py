@@ -8,6 +8,7 @@ batch once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import ACCOUNT_KEYS
 from ..operators.cohorts import TARGET_CHANNEL, TARGET_CLASS
 from ..session import join_path
-from ..sources.ingest import purchase_checks
+from ..sources.ingest import known_accounts, purchase_checks
 from ..sources.tables import PURCHASES
 
 KEYS = list(ACCOUNT_KEYS)
@@ -38,7 +39,9 @@ def start_purchase_ingest(spark: SparkSession, landing_dir: str, accounts: DataF
     file sink with its own checkpoint, which commits every micro-batch
     exactly once, so restarts neither skip nor repeat input files.
     """
-    tagged = purchase_checks(purchase_stream(spark, landing_dir, max_files_per_trigger), accounts)
+    # The static side is computed once and kept for every micro-batch.
+    known = known_accounts(accounts).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = purchase_checks(purchase_stream(spark, landing_dir, max_files_per_trigger), accounts, known)
     queries = []
     for name, rows, path in (
             ("clean", tagged.where(F.col("reason").isNull()).drop("reason"), clean_dir),
