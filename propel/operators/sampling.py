@@ -82,9 +82,12 @@ def nearest_neighbours(minority: DataFrame, id_col: str, feature_cols: Sequence[
     """
     feats = list(feature_cols)
     pts = minority.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(c) for c in feats])
+    sizes = pts.groupBy(*feats).agg(F.count(F.lit(1)).alias("_m"))
+    if (sizes.agg(F.max("_m")).first()[0] or 0) <= k:
+        # No group of copies is large enough to matter: search all rows directly.
+        return _cell_search(pts, "_id", feats, k, seed, cell_size).select("id", "neighbour_id", "dist", "rank")
     counted = pts.withColumn("_one", F.lit(1)).withColumn("_v", F.col("_id").cast("double"))
     ranked = running_totals(counted, feats, "_v", ["_one"]).withColumnRenamed("_one_below", "_pos")
-    sizes = pts.groupBy(*feats).agg(F.count(F.lit(1)).alias("_m"))
     ranked = ranked.join(sizes, feats).select("_id", *feats, "_pos", "_m")
     reps = ranked.where(F.col("_pos") <= k)
     found = _cell_search(reps.select("_id", *feats), "_id", feats, k, seed, cell_size)
