@@ -146,9 +146,17 @@ def top_keys(per_key: DataFrame, measure: str, n: int) -> DataFrame:
 
 
 def account_purchase_skew(purchases: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` accounts with the most lines and their share of all lines."""
-    total = purchases.count()
-    per_key = purchases.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("lines"))
+    """The ``n`` accounts with the most lines and their share of all lines.
+
+    Lines are counted per account once (map-side combined, so the fleet
+    account costs no more than any other); the total is the sum of those
+    per-account counts, so the purchase table is scanned once.
+    """
+    from pyspark import StorageLevel
+
+    per_key = (purchases.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("lines"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    total = per_key.agg(F.sum("lines")).first()[0] or 0
     top = top_keys(per_key, "lines", n)
     return top.select(F.col("rank").cast("int"), *KEYS, "lines",
                       (F.col("lines") / F.lit(float(total) if total else None)).alias("share"))
