@@ -68,6 +68,8 @@ def fit_report(model: PipelineModel, rows: DataFrame, split: str, prepared: bool
               else models.score(model, rows))
     scored = scored.select(F.col("label").cast("int").alias("label"), "prob",
                            F.col("prediction").cast("int").alias("pred"), F.lit(1).alias("_k"))
+    # Feeds three aggregates; score once.
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     soft = metrics.auc(scored, "label", "prob", ["_k"])
     hard = metrics.auc(scored, "label", "pred", ["_k"]).select("_k", F.col("auc").alias("auc_hard"))
     acc = scored.groupBy("_k").agg(F.count(F.lit(1)).alias("rows"),
