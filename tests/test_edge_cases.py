@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from propel.operators import cohorts, features, metrics, ranking
 from propel.operators.preprocess import (EmptyColumnError, MaxFillImputer, MedianImputer, MissingCategoryFiller,

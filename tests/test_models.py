@@ -1,6 +1,5 @@
 """Model jobs: persistence round trip, fit report laws, tuning mechanics."""
 
-import math
 import tempfile
 
 from pyspark.ml import PipelineModel

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from propel.operators import sampling
 from propel.operators.sampling import NoMinorityRows
