@@ -120,6 +120,44 @@ def exact_cuts(df: DataFrame, value_col: str, num_buckets: int) -> tuple[list[fl
     return cuts[num_buckets], n
 
 
+def exact_cuts_by_group(df: DataFrame, group_col: str, value_col: str, num_buckets: int) -> dict:
+    """Exact quantile cut points per group, for every group in one pass.
+
+    Same rule as ``exact_cuts`` inside each group; only the cut values (at
+    most ``num_buckets - 1`` per group) and the group sizes reach the driver.
+    """
+    from pyspark import StorageLevel
+
+    counts = (df.where(F.col(value_col).isNotNull())
+              .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sizes = {r[0]: r[1] for r in counts.groupBy(group_col).agg(F.sum("_n")).collect()}
+        totals = running_totals(counts, [group_col], value_col, ["_n"])
+        n = F.col("_total").cast("double")
+        ranks = F.array(*[F.greatest(F.lit(1), F.least(F.col("_total"), F.ceil(F.lit(i / num_buckets) * n)))
+                          for i in range(1, num_buckets)])
+        sized = totals.join(counts.groupBy(group_col).agg(F.sum("_n").alias("_total")), group_col)
+        hits = sized.select(group_col, value_col, F.explode(F.filter(
+            ranks, lambda r: (r > F.col("_n_below")) & (r <= F.col("_n_below") + F.col("_n")))).alias("_rank"))
+        at = {(r[group_col], r["_rank"]): r[value_col] for r in hits.collect()}
+        return {g: [float(at[(g, r)]) for r in cut_ranks(n_g, num_buckets)] for g, n_g in sizes.items()}
+    finally:
+        counts.unpersist()
+
+
+def bucket_by_group_cuts(group_col: str, value_col: str, cuts: dict, base: int = 0):
+    """``base`` + number of distinct cuts of the row's group at or below its value."""
+    expr = F.lit(None).cast("double")
+    v = F.col(value_col)
+    for g, cs in sorted(cuts.items()):
+        count = F.lit(float(base))
+        for c in sorted(set(cs)):
+            count = count + F.when(v >= F.lit(c), 1.0).otherwise(0.0)
+        expr = F.when(F.col(group_col) == F.lit(g), F.when(v.isNotNull(), count)).otherwise(expr)
+    return expr
+
+
 def bucketize_by_cuts(df: DataFrame, value_col: str, cuts: Sequence[float], out_col: str,
                       base: int = 1) -> DataFrame:
     """``base`` + number of distinct cuts at or below the value."""

@@ -78,13 +78,8 @@ def training_feature_drift(spark: SparkSession, source_dir: str, first=dt.date(2
     long = table.select("rpt_mth", F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in DRIFT_FEATURES]))
         .alias("_f")).select("rpt_mth", "_f.feature", "_f.value")
-    parts = []
-    for feature in DRIFT_FEATURES:
-        values = long.where(F.col("feature") == feature)
-        parts.append(ranking.quantile_bucket(values, "value", num_bins, "bin", base=0))
-    binned = parts[0]
-    for p in parts[1:]:
-        binned = binned.unionByName(p)
+    cuts = ranking.exact_cuts_by_group(long, "feature", "value", num_bins)
+    binned = long.withColumn("bin", ranking.bucket_by_group_cuts("feature", "value", cuts))
     counts = binned.groupBy("feature", "rpt_mth", "bin").agg(F.count(F.lit(1)).alias("_n"))
     totals = binned.groupBy("feature", "rpt_mth").agg(F.count(F.lit(1)).alias("_total"))
     bins = binned.select("feature", "bin").distinct()
