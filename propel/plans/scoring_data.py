@@ -35,7 +35,7 @@ def scoring_accounts(accounts: DataFrame, run_date) -> DataFrame:
 
 
 def scoring_features(accounts: DataFrame, purchases: DataFrame, snapshot: DataFrame,
-                     run_date, model_id: str = MODEL_ID) -> DataFrame:
+                     run_date, model_id: str = MODEL_ID, base: DataFrame | None = None) -> DataFrame:
     """Scoring accounts with snapshot and trailing features, stamped for publication.
 
     Features follow the training rules with M = the run date's month, applied
@@ -44,7 +44,8 @@ def scoring_features(accounts: DataFrame, purchases: DataFrame, snapshot: DataFr
     """
     month = ReportWindow.of(run_date).month
     # Account-level and reused by three branches: computed once, spilling to disk if large.
-    base = scoring_accounts(accounts, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    if base is None:
+        base = scoring_accounts(accounts, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     snap = features.snapshot_features(base, snapshot, month)
     trail = features.trailing_accessory_features(base, purchases, month)
     out = base.join(snap, KEYS, "left").join(trail, KEYS, "left")
@@ -64,8 +65,12 @@ def publish_scoring_features(spark: SparkSession, source_dir: str, run_date=RUN_
     """Drop and recreate the scoring feature table as ZLIB ORC; returns it read back."""
     accounts, purchases, snapshot = (read_table(spark, source_dir, n)
                                      for n in ("accounts", "purchases", "account_snapshot"))
-    df = scoring_features(accounts, purchases, snapshot, run_date, model_id)
-    return replace_orc_table(df, table or f"scoring_features_{model_id.lower()}")
+    base = scoring_accounts(accounts, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        df = scoring_features(accounts, purchases, snapshot, run_date, model_id, base=base)
+        return replace_orc_table(df, table or f"scoring_features_{model_id.lower()}")
+    finally:
+        base.unpersist()
 
 
 def scoring_features_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,14 +59,15 @@ def recency_frequency_features(spark: SparkSession, source_dir: str, month=REPOR
 
 
 def training_set(purchases: DataFrame, accounts: DataFrame, snapshot: DataFrame, month,
-                 same_day: bool = True) -> DataFrame:
+                 same_day: bool = True, base: DataFrame | None = None) -> DataFrame:
     """The labelled training table of one report month.
 
     The month's cohort is small and feeds four branches of the plan, so it
     is computed once and kept (memory, spilling to disk) instead of being
     re-derived from the purchase table by each branch.
     """
-    base = cohorts.upgrade_cohort(purchases, accounts, month).persist(StorageLevel.MEMORY_AND_DISK)
+    if base is None:
+        base = cohorts.upgrade_cohort(purchases, accounts, month).persist(StorageLevel.MEMORY_AND_DISK)
     target = cohorts.monthly_target(purchases, month)
     labelled = features.label_same_day(base, target, same_day=same_day)
     snap = features.snapshot_features(base, snapshot, month)
@@ -87,9 +88,13 @@ def build_training_set(spark: SparkSession, source_dir: str, month=REPORT_MONTH,
     unless ``replace`` is set.  Returns the table read back.
     """
     purchases, accounts, snapshot = _tables(spark, source_dir, "purchases", "accounts", "account_snapshot")
-    table = training_set(purchases, accounts, snapshot, month)
-    root = out_root or output_root(spark)
-    return write_parquet(table, training_set_path(root, month), replace=replace)
+    base = cohorts.upgrade_cohort(purchases, accounts, month).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        table = training_set(purchases, accounts, snapshot, month, base=base)
+        root = out_root or output_root(spark)
+        return write_parquet(table, training_set_path(root, month), replace=replace)
+    finally:
+        base.unpersist()
 
 
 def training_set_month(spark: SparkSession, source_dir: str) -> DataFrame:
