@@ -37,7 +37,8 @@ def scoring_input(spark: SparkSession, source_dir: str, run_date=RUN_DATE, model
     """Published scoring features plus recency/frequency features of the same accounts."""
     purchases, accounts, snapshot = _inputs(spark, source_dir)
     base = scoring_features(accounts, purchases, snapshot, run_date, model_id)
-    recency = features.recency_frequency_features(base, purchases, run_date, prefilter=False)
+    recency = features.recency_frequency_features(scoring_accounts(accounts, run_date), purchases, run_date,
+                                                  prefilter=True)
     return lowercase_columns(base.join(recency, KEYS, "left"))
 
 
@@ -233,7 +234,7 @@ def recency_max_approx(spark: SparkSession, source_dir: str, run_date=RUN_DATE)
     """Approximate maxima (1.0 quantile, relative error 1e-5) over the scoring accounts."""
     purchases, accounts, _ = _inputs(spark, source_dir)
     base = scoring_accounts(accounts, run_date)
-    rec = features.recency_frequency_features(base, purchases, run_date, prefilter=False)
+    rec = features.recency_frequency_features(base, purchases, run_date, prefilter=True)
     cols = models.RECENCY_COLUMNS
     values = rec.select(*[F.col(c).cast("double").alias(c) for c in cols]).approxQuantile(cols, [1.0], 1e-5)
     return spark.createDataFrame([(c, float(v[0]) if v else None) for c, v in zip(cols, values)],

@@ -106,7 +106,10 @@ def model_features(purchases: DataFrame, accounts: DataFrame, snapshot: DataFram
     """Training set plus area code and recency/frequency features."""
     train = training_set(purchases, accounts, snapshot, month)
     area = features.area_code(train, accounts)
-    recency = features.recency_frequency_features(train, purchases, month, prefilter=False)
+    # The cohort has the training table's keys and is cheap to derive, so it
+    # drives the size-checked pre-filter of purchase lines.
+    recency = features.recency_frequency_features(cohorts.upgrade_cohort(purchases, accounts, month),
+                                                  purchases, month, prefilter=True)
     return (train.join(area, KEYS, "left").join(recency, KEYS, "left")
             .select(*TRAINING_COLUMNS, "area_cd", *features.RECENCY_COLUMNS,
                     *features.FREQUENCY_COLUMNS))
