@@ -139,29 +139,8 @@ def piece_starts(text: textops.Text) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the adjacent pair of lowest rank is merged until none is left."""
-    if piece in ranks:
-        return [ranks[piece]]
-    if len(piece) > LONG_PIECE:
-        return _merge_long(piece, ranks)
-    none = len(ranks) + 1
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    pairs = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
-    while pairs and (best := min(pairs)) < none:
-        i = pairs.index(best)
-        joined = parts[i] + parts[i + 1]
-        parts[i:i + 2] = [joined]
-        del pairs[i]
-        if i < len(pairs):
-            pairs[i] = ranks.get(joined + parts[i + 1], none)
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + joined, none)
-    return [ranks[p] for p in parts]
-
-
-def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same by a heap of pairs, so that a very long piece takes n log n steps."""
+def merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece by a heap of pairs, so that a very long piece takes n log n steps."""
     n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n))
     heap: list[tuple[int, int, int]] = []
@@ -199,27 +178,75 @@ class Codec:
     def __init__(self, rank_file: bytes) -> None:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        tokens = [b""] * (max(self.ranks.values()) + 1)
+        self.count = max(self.ranks.values()) + 1
+        tokens = [b""] * self.count
         for token, rank in self.ranks.items():
             tokens[rank] = token
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.bytes_at = np.cumsum(self.lengths) - self.lengths
         self.all_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
+        pairs = {(self.ranks[t[:i]] * self.count + self.ranks[t[i:]]): rank for t, rank in self.ranks.items()
+                 for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks}
+        self.pair_keys = np.array(sorted(pairs), np.int64)
+        self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int32)
         self.merged: dict[bytes, bytes] = {}
 
+    def rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair merges into, or ``count`` where there is none."""
+        keys = left.astype(np.int64) * self.count + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], np.int32(self.count))
+
+    def merge_equally_long(self, pieces: list[bytes]) -> None:
+        """Merge pieces of one length together: each round merges the pair of lowest rank in every piece."""
+        ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)]
+        of = np.arange(len(pieces))
+        pairs = self.rank_pairs(ids[:, :-1], ids[:, 1:])
+        while len(of):
+            width = ids.shape[1]
+            if width > 1:
+                best = pairs.argmin(axis=1)
+                rank = pairs[np.arange(len(of)), best]
+                done = rank == self.count
+            else:
+                done = np.ones(len(of), bool)
+            if done.any():
+                for i, row in zip(of[done].tolist(), ids[done]):
+                    self.merged[pieces[i]] = row.tobytes()
+                if done.all():
+                    return
+                of, ids, pairs, best, rank = (x[~done] for x in (of, ids, pairs, best, rank))
+            row, column = np.arange(len(of)), np.arange(width - 1)
+            ids[row, best] = rank
+            ids = np.take_along_axis(ids, column + (column > best[:, None]), axis=1)
+            pairs = np.take_along_axis(pairs, column[:-1] + (column[:-1] >= best[:, None]), axis=1)
+            after, before = np.flatnonzero(best < width - 2), np.flatnonzero(best > 0)
+            pairs[after, best[after]] = self.rank_pairs(rank[after], ids[after, best[after] + 1])
+            pairs[before, best[before] - 1] = self.rank_pairs(ids[before, best[before] - 1], rank[before])
+
+    def merge(self, pieces: list[bytes]) -> None:
+        """Put the packed ids of new pieces into the cache."""
+        by_length: dict[int, list[bytes]] = {}
+        for piece in pieces:
+            if piece in self.ranks:
+                self.merged[piece] = self.ranks[piece].to_bytes(4, "little")
+            elif len(piece) > LONG_PIECE:
+                self.merged[piece] = np.array(merge_long_piece(piece, self.ranks), np.int32).tobytes()
+            else:
+                by_length.setdefault(len(piece), []).append(piece)
+        for same in by_length.values():
+            self.merge_equally_long(same)
+
     def piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, packed as 32-bit integers."""
         merged = self.merged
         if len(merged) > CACHE_PIECES:
             merged.clear()
-        found = list(map(merged.get, pieces))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    piece = pieces[i]
-                    found[i] = merged[piece] = (merged.get(piece)
-                                                or np.array(merge_piece(piece, self.ranks), np.int32).tobytes())
-        return found
+        new = {piece for piece in pieces if piece not in merged}
+        if new:
+            self.merge(list(new))
+        return list(map(merged.__getitem__, pieces))
 
     def encode(self, column: pa.Array) -> pa.StructArray:
         text = textops.unpack(column)
