@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,7 +273,7 @@ class Codec:
         ids_of, starts_of = tokens.field("ids"), tokens.field("starts")
         ids = ids_of.flatten().to_numpy(zero_copy_only=False)
         begin = starts_of.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        counts = pa.compute.fill_null(pa.compute.list_value_length(ids_of), 0).to_numpy(zero_copy_only=False)
+        counts = pc.fill_null(pc.list_value_length(ids_of), 0).to_numpy(zero_copy_only=False)
         last = np.cumsum(counts) - 1
         lengths = self.lengths[ids]
         sizes = np.zeros(len(tokens), np.int64)
@@ -316,7 +317,7 @@ def decode(tokens: Column, rank_file: bytes) -> Column:
     """The UTF-8 bytes that ``encode``'s tokens stand for; null tokens give an empty value."""
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        sizes = pa.compute.fill_null(pa.compute.list_value_length(column.field("ids")), 0)
+        sizes = pc.fill_null(pc.list_value_length(column.field("ids")), 0)
         block = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // (textops.CHUNK_BYTES // 4)
         edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(column)]
         parts = [codec(rank_file).decode(column.slice(a, b - a)) for a, b in zip(edges, edges[1:]) if b > a]

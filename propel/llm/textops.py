@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
 
@@ -35,10 +36,10 @@ class Text(NamedTuple):
 
 def unpack(column: pa.Array) -> Text:
     """Flatten a string column; nulls count as empty texts."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     byte_at = np.zeros(len(column) + 1, np.int64)
     np.cumsum(sizes, out=byte_at[1:])
-    data = b"".join(x for x in pa.compute.cast(column, pa.binary()).to_pylist() if x)
+    data = b"".join(x for x in pc.cast(column, pa.binary()).to_pylist() if x)
     points = np.frombuffer(data.decode("utf-8").encode("utf-32-le"), np.uint32)
     if len(points) == len(data):
         return Text(data, points, byte_at, byte_at)
@@ -50,7 +51,7 @@ def unpack(column: pa.Array) -> Text:
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of a string column of about ``limit`` bytes; a longer text is a slice of its own."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = np.flatnonzero(np.diff(block)) + 1
     edges = [0, *cuts.tolist(), len(column)]
@@ -82,3 +83,51 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+@lru_cache(maxsize=1)
+def character_values() -> np.ndarray:
+    """A random-looking 64-bit value for every code point."""
+    return mix(np.arange(1, sys.maxunicode + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+class RunHasher:
+    """64-bit hashes of any stretches of a text, from one pass of prefix sums."""
+
+    BASE = 0x5851F42D4C957F2D
+    INVERSE = pow(BASE, -1, 1 << 64)
+
+    def __init__(self, points: np.ndarray) -> None:
+        size = 1 << max(12, len(points).bit_length())
+        self.inverse = _powers(self.INVERSE, size)
+        self.sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(character_values()[points] * _powers(self.BASE, size)[:len(points)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+
+def runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every maximal run of True that stays within one document."""
+    n = len(inside)
+    if not n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = np.zeros(n + 1, bool)
+    first[edges] = True
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | first[1:n]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | first[1:n]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def words(points: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word: a run without blank, tab or line break."""
+    return runs((points != 0x20) & ((points < 0x09) | (points > 0x0D)), edges)
