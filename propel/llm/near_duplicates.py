@@ -242,6 +242,17 @@ def classes(docs: DataFrame) -> DataFrame:
     return joined.unionByName(alone)
 
 
+def representatives(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their class, all columns unchanged; repeated rows of one stay once."""
+    keys = classes(docs).where("kept and digest is not null").select(
+        F.xxhash64("doc_id", "digest").alias("kept_key")).distinct()
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    keyed = row.withColumn("row_key", F.xxhash64("document.doc_id", F.unhex(F.md5("document.text"))))
+    without_text = keyed.where("document.text is null")
+    kept = keyed.join(keys, F.col("row_key") == F.col("kept_key"), "left_semi").dropDuplicates(["row_key"])
+    return kept.unionByName(without_text).select("document.*")
+
+
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of every document and whether it stands for its class."""
     return classes(tables.read(spark, source_dir, "documents")).select("doc_id", "class_id", "kept")
