@@ -8,10 +8,11 @@ their exact similarity, and classes are the connected components of the
 verified links.
 
 Within a bucket of candidates every text is compared with one leader, not
-with every other text.  Buckets whose texts then still belong to different
-classes get a new leader; what is left after ``LEADER_ROUNDS`` is compared
-pair by pair.  Texts within one class need no further comparison, so large
-groups of copies stay linear.
+with every other text, and texts already in the leader's class not at all.
+Where a bucket still holds several classes, further rounds choose other
+leaders in ever narrower buckets, of texts that agree in two or three bands at
+once: there the leader is among a text's closest relatives.  Each round takes
+as many comparisons as texts at most, so large groups of copies stay linear.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 14 bands of 4 draws miss one pair in 1,600 at a similarity of 0.8.
 BANDS, BAND_DRAWS = 14, 4
-LEADER_ROUNDS = 3
+# Bands that must agree besides the first, as distances from it, for each round of leaders.
+ROUNDS = ((), (), (1,), (2,), (3,), (1, 3))
 # Document frequencies are counted for this many groups of shingles, whatever the corpus size.
 FREQUENCY_SLOTS = 1 << 18
 # Damps the inverse document frequency: a shingle in a third of all texts still weighs 0.95 of a rare one, since
@@ -172,15 +174,32 @@ def longer_texts(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """Those of the ``u, v`` text digests whose similarity reaches the threshold."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("digest")).distinct()
-    # One text per digest: copies are reduced where they are read.
-    found = tables.saved(texts.join(wanted, "digest", "left_semi").groupBy("digest")
-                         .agg(F.any_value("text").alias("text")), "candidate-texts")
-    left = found.select(F.col("digest").alias("u"), F.col("text").alias("left"))
-    right = found.select(F.col("digest").alias("v"), F.col("text").alias("right"))
+    left = texts.select(F.col("digest").alias("u"), F.col("text").alias("left"))
+    right = texts.select(F.col("digest").alias("v"), F.col("text").alias("right"))
     compared = pairs.join(left, "u").join(right, "v").select(
         "u", "v", similarity(F.col("left"), F.col("right"), idf).alias("similarity"))
-    return tables.saved(compared.where(F.col("similarity") >= SIMILARITY).select("u", "v"), "verified")
+    return compared.where(F.col("similarity") >= SIMILARITY).select("u", "v")
+
+
+def _buckets(members: DataFrame, distances: tuple[int, ...]) -> DataFrame:
+    """One row per text and band; texts share a bucket when that band and those at ``distances`` from it agree."""
+    agreeing = [F.get("bands", (F.col("band") + d) % BANDS) for d in (0, *distances)]
+    return members.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
+        "digest", "root", F.xxhash64("band", *agreeing).alias("bucket"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The texts that share a bucket with a text of another class."""
+    keyed = _buckets(members, ())
+    mixed = keyed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    digests = keyed.join(mixed.select("bucket"), "bucket", "left_semi").select("digest").distinct()
+    return tables.saved(members.join(digests, "digest", "left_semi"), "unsettled")
+
+
+def _merged(rooted: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rooted`` with each root replaced by the one it has been merged into."""
+    renamed = roots.select(F.col("node").alias("root"), F.col("root").alias("merged"))
+    return rooted.join(renamed, "root", "left").withColumn("root", F.coalesce("merged", "root")).drop("merged")
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -195,42 +214,25 @@ def classes(docs: DataFrame) -> DataFrame:
     idf = document_frequencies(docs.select("text"))
     keyed = tables.saved(texts.select("doc_id", "digest", band_keys(F.col("text"), idf).alias("bands")), "signatures")
     distinct = keyed.where("bands is not null").dropDuplicates(["digest"])
-    members = distinct.select("digest", F.posexplode("bands")).select(
-        "digest", F.xxhash64("pos", "col").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = tables.saved(members.join(shared, "bucket").withColumn("root", F.col("digest")), "buckets")
-    texts = texts.select("digest", "text")
-    links, seen = None, None
-    for attempt in range(LEADER_ROUNDS + 1):
-        if attempt < LEADER_ROUNDS:
-            leader = members.groupBy("bucket").agg(
-                F.min(F.struct(F.xxhash64("digest", F.lit(attempt)), "digest", "root")).alias("leader"))
-            pairs = members.join(leader, "bucket").where("root != leader.root").select(
-                F.least("digest", "leader.digest").alias("u"), F.greatest("digest", "leader.digest").alias("v"))
-        else:
-            other = members.select("bucket", F.col("digest").alias("v"), F.col("root").alias("other"))
-            pairs = members.join(other, "bucket").where("digest < v and root != other").select(
-                F.col("digest").alias("u"), "v")
-        pairs = pairs.distinct()
-        if seen is not None:
-            pairs = pairs.join(seen, ["u", "v"], "left_anti")
-        pairs = tables.saved(pairs, "candidates")
-        if pairs.isEmpty():
+    members = _unsettled(distinct.select("digest", "bands", F.col("digest").alias("root")))
+    # One text per digest: copies are reduced where they are read.
+    texts = tables.saved(texts.select("digest", "text").join(members.select("digest"), "digest", "left_semi")
+                         .groupBy("digest").agg(F.any_value("text").alias("text")), "candidate-texts")
+    rooted = keyed.withColumn("root", F.col("digest"))
+    for number, distances in enumerate(ROUNDS):
+        buckets = _buckets(members, distances)
+        leaders = buckets.groupBy("bucket").agg(
+            F.min(F.struct(F.xxhash64("digest", F.lit(number)), "digest", "root")).alias("leader"),
+            F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "leader")
+        pairs = buckets.join(leaders, "bucket").where("root != leader.root").select(
+            F.least("digest", "leader.digest").alias("u"), F.greatest("digest", "leader.digest").alias("v")).distinct()
+        root = members.select("digest", "root")
+        links = _verified(pairs, texts, idf).join(root.toDF("u", "a"), "u").join(root.toDF("v", "b"), "v")
+        roots = graph.components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+        rooted = _merged(rooted, roots)
+        members = _unsettled(_merged(members, roots))
+        if members.isEmpty():
             break
-        seen = pairs if seen is None else seen.unionByName(pairs)
-        verified = _verified(pairs, texts, idf)
-        links = verified if links is None else links.unionByName(verified)
-        roots = tables.saved(graph.components(links), "classes")
-        if attempt < LEADER_ROUNDS:
-            members = members.drop("root").join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
-                "bucket", "digest", F.coalesce("root", "digest").alias("root"))
-            mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-            members = tables.saved(members.join(mixed.where("low != high").select("bucket"), "bucket"), "buckets")
-    if links is None:
-        rooted = keyed.withColumn("root", F.col("digest"))
-    else:
-        rooted = keyed.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
-            "root", F.coalesce("root", "digest"))
     with_words = rooted.where("bands is not null")
     first = with_words.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.min(
         F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("pick"))
