@@ -46,10 +46,13 @@ def distinct_account_count(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        parts.append(df.agg(
-            F.count_distinct("cust_id", "acct_num").alias("distinct_accounts"),
-            F.count_distinct(F.concat(F.col("cust_id").cast("string"),
-                                      F.col("acct_num").cast("string"))).alias("glued_keys"))
+        # Rows are reduced to distinct keys first; both counts then come from those.
+        keys = df.select("cust_id", "acct_num").dropna().distinct()
+        glued = keys.groupBy(F.concat(F.col("cust_id").cast("string"), F.col("acct_num").cast("string"))).agg(
+            F.count("*").alias("_n"))
+        parts.append(glued.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("distinct_accounts"),
+            F.count("*").alias("glued_keys"))
             .select(F.lit(name).alias("table_name"), "distinct_accounts", "glued_keys"))
     out = parts[0]
     for p in parts[1:]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import ACCOUNT_KEYS
 from ..functions.dates import ReportWindow
-from .keys import first_row_per_key, restrict_to_keys
+from .keys import first_row_per_key
 
 KEYS = list(ACCOUNT_KEYS)
 MONEY = "decimal(28,2)"
@@ -27,6 +27,15 @@ RECENCY_COLUMNS = ["recency_acc_dig", "recency_dig_2yr", "acc_recency_mf"]
 FREQUENCY_COLUMNS = ["freq_acc_upg_acc_2yrs"]
 
 
+def prior_snapshot(snapshot: DataFrame, month) -> DataFrame:
+    """Per account the M-1 snapshot row that counts, as struct ``_s`` with its NULLs."""
+    return (snapshot
+            .where((F.col("rpt_mth") == F.lit(ReportWindow.of(month).prior_month)) & F.col("base_mth").isNotNull())
+            .groupBy(*KEYS)
+            .agg(F.max(F.struct("total_lines_on_acct", "acct_active_loan_cnt",
+                                "acct_tenure_mnths")).alias("_s")))
+
+
 def snapshot_features(base: DataFrame, snapshot: DataFrame, month, on=ACCOUNT_KEYS) -> DataFrame:
     """Lines, loans and tenure from the M-1 snapshot for each base account.
 
@@ -38,12 +47,7 @@ def snapshot_features(base: DataFrame, snapshot: DataFrame, month, on=ACCOUNT_KE
     each base account then takes the snapshot of the customer's lowest
     account number.
     """
-    w = ReportWindow.of(month)
-    snap = (snapshot
-            .where((F.col("rpt_mth") == F.lit(w.prior_month)) & F.col("base_mth").isNotNull())
-            .groupBy(*KEYS)
-            .agg(F.max(F.struct("total_lines_on_acct", "acct_active_loan_cnt",
-                                "acct_tenure_mnths")).alias("_s")))
+    snap = prior_snapshot(snapshot, month)
     if list(on) == ["cust_id"]:
         per_cust = (snap.groupBy("cust_id")
                     .agg(F.min(F.struct(F.col("acct_num").alias("_a"), F.col("_s"))).alias("_p"))
@@ -101,7 +105,7 @@ def trailing_accessory_features(base: DataFrame, purchases: DataFrame, month,
 
 
 def recency_frequency_features(base: DataFrame, purchases: DataFrame, month,
-                               history_months: int = 24, prefilter: bool = True) -> DataFrame:
+                               history_months: int = 24) -> DataFrame:
     """Days since recent purchases and the count of upgrade-day accessory dates.
 
     Uses purchases paid before M (report month not checked):
@@ -112,14 +116,13 @@ def recency_frequency_features(base: DataFrame, purchases: DataFrame, month,
     * ``freq_acc_upg_acc_2yrs`` distinct dates within 24 months with an
       accessory line flagged as an upgrade (0 if none)
 
-    With ``prefilter`` the purchase lines are first restricted to the base
-    accounts (a broadcast semi join when the base is proven small).
+    Lines are reduced per account, and per date for the distinct count,
+    before they are shuffled or joined, so an account with very many lines
+    stays small.
     """
     w = ReportWindow.of(month, history_months)
     m = F.lit(w.month)
     lines = purchases.where(F.col("pymnt_dt") < m)
-    if prefilter:
-        lines = restrict_to_keys(lines, base.select(*KEYS))
     acc = F.lower(F.col("eqp_class_desc")) == ACCESSORY_CLASS
     chn = F.col("sls_dist_chnl_type_cd") == RECENCY_CHANNEL
     recent = F.col("pymnt_dt") >= F.lit(w.history_from)

@@ -1,4 +1,4 @@
-"""Key-level helpers: top-1 per key, bounded broadcast and key sets.
+"""Key-level helpers: top-1 per key and key sets.
 
 Top-1 per key is written as a ``min``/``max`` over a struct rather than a
 ``row_number`` window.  The aggregate combines map-side, so a key holding a
@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from .. import ACCOUNT_KEYS
 
-# Largest key set broadcast to every task: about 16 bytes per key, so the
-# broadcast stays within tens of megabytes whatever the input size.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def keys_of(df: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS) -> DataFrame:
     return df.select(*keys).distinct()
@@ -43,23 +39,3 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
                       *[F.col(c).alias(c) for c in columns])
     picked = df.groupBy(*keys).agg(F.min(packed).alias("_pick"))
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in columns])
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; else leave it to a shuffle join.
-
-    The caller should persist ``df`` first: the count and the join then share
-    one computation.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def restrict_to_keys(big: DataFrame, key_set: DataFrame, keys: Sequence[str] = ACCOUNT_KEYS,
-                     limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of ``big`` whose key is in ``key_set`` (a left semi join).
-
-    A small key set is broadcast, so the large side is filtered where it is
-    read and never shuffled; a large one falls back to a shuffle join, where
-    adaptive execution splits skewed partitions.
-    """
-    return big.join(bounded_broadcast(key_set, limit), list(keys), "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import backtests
 from ..sources.sinks import replace_table
@@ -65,7 +66,12 @@ def decile_mix_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def area_propensity_summary(spark: SparkSession, source_dir: str, model_id: str = CHAMPION,
                             month_end_date=dt.date(2024, 6, 30)) -> DataFrame:
-    return backtests.area_propensity_summary(_scored(spark, source_dir), model_id, month_end_date)
+    from ..functions.dates import month_start
+
+    scores, purchases = _scores_and_purchases(spark, source_dir)
+    # Only the month's own purchases can count, so no other month is read.
+    bought = backtests.with_bought(scores, purchases.where(F.col("rpt_mth") == F.lit(month_start(month_end_date))))
+    return backtests.area_propensity_summary(bought, model_id, month_end_date)
 
 
 # ---------------------------------------------------------------------------

@@ -109,7 +109,11 @@ def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     soft = metrics.auc(df, "label", "prob", group_cols=["_k"])
     hard = metrics.auc(df, "label", "pred", group_cols=["_k"]).select("_k", F.col("auc").alias("auc_hard"))
     # Both sides hold one row (the single group), so this join pairs two rows.
-    return soft.join(hard, "_k", "left").select("auc", "auc_hard", "positives", "negatives")
+    # The last aggregate has no key, so an empty input still gives a row.
+    return soft.join(hard, "_k", "left").agg(
+        F.max("auc").alias("auc"), F.max("auc_hard").alias("auc_hard"),
+        F.coalesce(F.max("positives"), F.lit(0).cast("bigint")).alias("positives"),
+        F.coalesce(F.max("negatives"), F.lit(0).cast("bigint")).alias("negatives"))
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

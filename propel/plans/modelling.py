@@ -37,8 +37,7 @@ def scoring_input(spark: SparkSession, source_dir: str, run_date=RUN_DATE, model
     """Published scoring features plus recency/frequency features of the same accounts."""
     purchases, accounts, snapshot = _inputs(spark, source_dir)
     base = scoring_features(accounts, purchases, snapshot, run_date, model_id)
-    recency = features.recency_frequency_features(scoring_accounts(accounts, run_date), purchases, run_date,
-                                                  prefilter=True)
+    recency = features.recency_frequency_features(scoring_accounts(accounts, run_date), purchases, run_date)
     return lowercase_columns(base.join(recency, KEYS, "left"))
 
 
@@ -182,7 +181,7 @@ def model_roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     path = model_path(spark, MODEL_NAME + "_roundtrip")
     model.write().overwrite().save(path)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     rows = scoring_input(spark, source_dir)
     a = models.score(model, rows).select(*KEYS, F.col("prob").alias("_a"))
     b = models.score(reloaded, scoring_input(fresh, source_dir)).select(*KEYS, F.col("prob").alias("_b"))
@@ -234,7 +233,7 @@ def recency_max_approx(spark: SparkSession, source_dir: str, run_date=RUN_DATE)
     """Approximate maxima (1.0 quantile, relative error 1e-5) over the scoring accounts."""
     purchases, accounts, _ = _inputs(spark, source_dir)
     base = scoring_accounts(accounts, run_date)
-    rec = features.recency_frequency_features(base, purchases, run_date, prefilter=True)
+    rec = features.recency_frequency_features(base, purchases, run_date)
     cols = models.RECENCY_COLUMNS
     values = rec.select(*[F.col(c).cast("double").alias(c) for c in cols]).approxQuantile(cols, [1.0], 1e-5)
     return spark.createDataFrame([(c, float(v[0]) if v else None) for c, v in zip(cols, values)],
@@ -264,8 +263,10 @@ def category_index_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preprocess_fit_apply(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Preprocessing fitted on June 2024 training rows, applied unchanged to the scoring accounts."""
-    prep = models.account_preprocessing().fit(training_rows(spark, source_dir))
+    """Preprocessing fitted on June 2024 training rows, saved, and applied unchanged to the scoring accounts."""
+    path = model_path(spark, "account_preprocessing")
+    models.account_preprocessing().fit(training_rows(spark, source_dir)).write().overwrite().save(path)
+    prep = PipelineModel.load(path)
     out = prep.transform(scoring_input(spark, source_dir))
     return out.select(*KEYS, *features.SNAPSHOT_COLUMNS, "rev_last_2yr_purchase", *models.RECENCY_COLUMNS,
                       *models.BIN_OUTPUTS, "area_idx")

@@ -12,7 +12,7 @@ from .. import ACCOUNT_KEYS
 from ..functions.dates import ReportWindow, month_starts
 from ..operators import cohorts, features
 from ..session import join_path, output_root
-from ..sources.sinks import write_parquet, write_partitions
+from ..sources.sinks import empty_partitions, write_parquet, write_partitions
 from ..sources.tables import read_table
 
 KEYS = list(ACCOUNT_KEYS)
@@ -109,7 +109,7 @@ def model_features(purchases: DataFrame, accounts: DataFrame, snapshot: DataFram
     # The cohort has the training table's keys and is cheap to derive, so it
     # drives the size-checked pre-filter of purchase lines.
     recency = features.recency_frequency_features(cohorts.upgrade_cohort(purchases, accounts, month),
-                                                  purchases, month, prefilter=True)
+                                                  purchases, month)
     return (train.join(area, KEYS, "left").join(recency, KEYS, "left")
             .select(*TRAINING_COLUMNS, "area_cd", *features.RECENCY_COLUMNS,
                     *features.FREQUENCY_COLUMNS))
@@ -170,7 +170,10 @@ def backfill_training_sets(spark: SparkSession, source_dir: str, first=dt.date(2
     pending = [m for m in months
                if not (resume and _path_exists(spark, join_path(root, f"rpt_mth={m.isoformat()}", "_DONE")))]
     if pending:
-        write_partitions(training_sets(purchases, accounts, snapshot, pending), root, ["rpt_mth"])
+        table = training_sets(purchases, accounts, snapshot, pending)
+        # A month without rows is not written, so its earlier rows go first.
+        empty_partitions(spark, root, "rpt_mth", pending, table.schema)
+        write_partitions(table, root, ["rpt_mth"])
         for m in pending:
             _touch(spark, join_path(root, f"rpt_mth={m.isoformat()}", "_DONE"))
     return (spark.read.parquet(root)

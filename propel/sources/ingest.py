@@ -1,10 +1,8 @@
 """Validated loads: declared schemas, quarantine of bad rows, partitioned output.
 
 Each loader tags every input row with a failure ``reason`` (NULL when it
-passes) and writes the passing and failing rows from that one tagged plan.
-The tagged rows are not cached: at full scale the input does not fit in
-memory, and since failing rows are rare the quarantine write is a cheap,
-column-pruned second pass.
+passes) once.  Passing and failing rows replace every month of the input in
+their tables, so a rerun leaves nothing of an earlier run behind.
 """
 
 from __future__ import annotations
@@ -13,11 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import ACCOUNT_KEYS
 from ..functions.columns import parse_price
-from ..session import join_path, output_root
-from .sinks import replace_table, write_partitions
+from ..session import join_path, output_root, scratch_path
+from .sinks import empty_partitions, replace_table, write_partitions
 from .tables import read_table
 
 KEYS = list(ACCOUNT_KEYS)
@@ -73,8 +72,10 @@ def _written_partitions(df: DataFrame, cols: Sequence[str]) -> list:
 
 
 def _read_partitions(spark: SparkSession, path: str, cols: Sequence[str], values: list,
-                     columns: Sequence[str]) -> DataFrame:
-    df = spark.read.parquet(path)
+                     schema: T.StructType) -> DataFrame:
+    """Rows of these partitions with the declared types, which folder names alone do not give."""
+    columns = schema.names
+    df = spark.read.schema(schema).parquet(path)
     if not values:
         return df.select(*columns).limit(0)
     cond = None
@@ -94,10 +95,9 @@ def load_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     bounded list: one entry per month or month and model).
     """
     spark = df.sparkSession
-    columns = df.columns
     values = _written_partitions(df, by)
     write_partitions(df, path, by)
-    return _read_partitions(spark, path, by, values, columns)
+    return _read_partitions(spark, path, by, values, df.schema)
 
 
 def ingest_purchases(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
@@ -113,9 +113,26 @@ def ingest_purchases(spark: SparkSession, source_dir: str, out_root: str | None
     purchases = read_table(spark, source_dir, "purchases", strict=True)
     accounts = read_table(spark, source_dir, "accounts")
     tagged = purchase_checks(purchases, accounts)
-    write_partitions(tagged.where(F.col("reason").isNotNull()), join_path(root, "purchases_quarantine"), ["rpt_mth"])
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    return load_partitioned(clean, join_path(root, "purchases_clean"), ["rpt_mth"])
+    return _publish_checked(purchases, tagged, root, "purchases")
+
+
+def _publish_checked(source: DataFrame, tagged: DataFrame, root: str, name: str, distinct: bool = False) -> DataFrame:
+    """Replace every month of ``source`` in the quarantine and in the clean table.
+
+    The checks run once: their result is kept in the scratch folder and both
+    tables are written from there.
+    """
+    spark = source.sparkSession
+    path = scratch_path(spark, name)
+    tagged.write.parquet(path)
+    checked = spark.read.schema(tagged.schema).parquet(path)
+    months = [r[0] for r in source.select("rpt_mth").distinct().collect()]
+    failed, passed = checked.where(F.col("reason").isNotNull()), checked.where(F.col("reason").isNull()).drop("reason")
+    for rows, table in ((failed, f"{name}_quarantine"), (passed.distinct() if distinct else passed, f"{name}_clean")):
+        target = join_path(root, table)
+        empty_partitions(spark, target, "rpt_mth", months, rows.schema)
+        write_partitions(rows, target, ["rpt_mth"])
+    return _read_partitions(spark, join_path(root, f"{name}_clean"), ["rpt_mth"], [(m,) for m in months], source.schema)
 
 
 def ingest_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,9 +150,7 @@ def ingest_snapshots(spark: SparkSession, source_dir: str, out_root: str | None
     root = out_root or output_root(spark)
     snapshot = read_table(spark, source_dir, "account_snapshot", strict=True)
     tagged = snapshot_checks(snapshot)
-    write_partitions(tagged.where(F.col("reason").isNotNull()), join_path(root, "snapshot_quarantine"), ["rpt_mth"])
-    clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
-    return load_partitioned(clean, join_path(root, "snapshot_clean"), ["rpt_mth"])
+    return _publish_checked(snapshot, tagged, root, "snapshot", distinct=True)
 
 
 def typed_visits(visits: DataFrame) -> DataFrame:

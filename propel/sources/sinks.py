@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from ..session import join_path
 
 # Writer options of the published ORC tables: ZLIB compression, 128 MiB
 # blocks and stripes, and a row index every 100,000 rows.
@@ -61,6 +64,21 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False,
     return spark.read.parquet(path)
 
 
+def empty_partitions(spark: SparkSession, path: str, column: str, values: Sequence, schema) -> None:
+    """Overwrite the existing partitions ``column=value`` of a table with no rows.
+
+    A rerun whose input has nothing left for a partition would otherwise keep
+    the rows of an earlier run.
+    """
+    fields = T.StructType([f for f in schema.fields if f.name != column])
+    nothing = spark.createDataFrame([], fields)
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        folder = join_path(path, f"{column}={name}")
+        if _exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      fmt: str = "parquet") -> str:
     """Replace only the partitions present in ``df``; other partitions stay.

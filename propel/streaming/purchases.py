@@ -58,29 +58,19 @@ def read_clean_purchases(spark: SparkSession, clean_dir: str) -> DataFrame:
     return spark.read.parquet(clean_dir).select(*[f.name for f in PURCHASES.fields])
 
 
-def target_updates(purchases: DataFrame, state_days: int | None = None) -> DataFrame:
+def target_updates(purchases: DataFrame) -> DataFrame:
     """Running latest channel-N accessory purchase per (report month, account).
 
-    By default every month stays open, so a line arriving years late still
-    updates its month.  ``state_days`` bounds the streaming state instead: a
-    month is closed, its state dropped and later lines for it ignored, once
-    lines ``state_days`` newer have been seen.
+    Every month stays open, so a line arriving years late still updates it.
     """
     rows = purchases.where((F.col("eqp_class_desc") == TARGET_CLASS)
                            & (F.col("sls_dist_chnl_type_cd") == TARGET_CHANNEL)
                            & (F.trunc("pymnt_dt", "month") == F.col("rpt_mth")))
-    keys = [F.col("rpt_mth").alias("target_mth"), *KEYS]
-    if state_days:
-        rows = rows.withColumn("_mth_ts", F.col("rpt_mth").cast("timestamp")).withWatermark(
-            "_mth_ts", f"{int(state_days)} days")
-        keys.append("_mth_ts")
-    out = rows.groupBy(*keys).agg(F.max("pymnt_dt").alias("pymnt_dt"))
-    return out.drop("_mth_ts") if state_days else out
+    return rows.groupBy(F.col("rpt_mth").alias("target_mth"), *KEYS).agg(F.max("pymnt_dt").alias("pymnt_dt"))
 
 
 def start_monthly_target(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         state_days: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep every account's latest target purchase per month as lines stream in.
 
     The streaming aggregation (state in the checkpoint) emits, per
@@ -89,7 +79,7 @@ def start_monthly_target(spark: SparkSession, landing_dir: str, out_dir: str, ch
     batch after a failure rewrites the same folder instead of adding rows.
     ``read_monthly_targets`` folds the batches into the current table.
     """
-    updates = target_updates(purchase_stream(spark, landing_dir, max_files_per_trigger), state_days)
+    updates = target_updates(purchase_stream(spark, landing_dir, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(join_path(out_dir, f"batch={batch_id}"))
