@@ -6,15 +6,15 @@ import datetime as dt
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import ACCOUNT_KEYS
-from ..functions.dates import month_starts
+from ..functions.dates import as_date, month_starts
 from ..operators import ranking
 from ..operators.backtests import PSI_FLOOR
-from ..operators.cohorts import ACTIVE_STATUS, SCORED_SYSTEM
-from ..operators.features import SNAPSHOT_COLUMNS, TRAILING_COLUMNS
+from ..operators.cohorts import ACTIVE_STATUS, SCORED_SYSTEM, upgrade_cohort
+from ..operators.features import SNAPSHOT_COLUMNS, TRAILING_COLUMNS, prior_snapshot
 from ..sources.tables import read_table
 from .training_data import REPORT_MONTH, training_sets
 
@@ -94,6 +94,39 @@ def training_feature_drift(spark: SparkSession, source_dir: str, first=dt.date(2
             .agg(F.sum((F.col("share") - F.col("prev_share")) * F.log(F.col("share") / F.col("prev_share"))).alias("psi")))
 
 
+def account_tenure_profile(spark: SparkSession, source_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Tenure and lines per account among upgraders next to all active accounts.
+
+    A gap between the two shows a cohort biased by the termination cut-off.
+    Both measures have few distinct values, so percentiles come from counts
+    per value.
+    """
+    accounts = read_table(spark, source_dir, "accounts")
+    upgraders = upgrade_cohort(read_table(spark, source_dir, "purchases"), accounts, month).select(*KEYS)
+    active = accounts.where((F.col("acct_status_ind") == ACTIVE_STATUS)
+                            & (F.col("acct_estb_dt") < F.lit(as_date(month)))).select(*KEYS).distinct()
+    both = upgraders.withColumn("population", F.lit("upgraders")).unionByName(
+        active.withColumn("population", F.lit("active")))
+    known = both.join(prior_snapshot(read_table(spark, source_dir, "account_snapshot"), month), KEYS, "left")
+    measures = F.array(F.struct(F.lit("tenure_mths").alias("measure"), F.col("_s.acct_tenure_mnths").alias("value")),
+                       F.struct(F.lit("lines").alias("measure"), F.col("_s.total_lines_on_acct").alias("value")))
+    counts = known.select("population", F.inline(measures)).groupBy("population", "measure", "value").agg(
+        F.count("*").alias("n"))
+    group = Window.partitionBy("population", "measure")
+    is_known = F.when(F.col("value").isNotNull(), F.col("n"))
+    ranked = counts.withColumn("all_known", F.sum(is_known).over(group)).withColumn(
+        "upto", F.sum(is_known).over(group.orderBy("value")))
+    profile = ranked.groupBy("population", "measure").agg(
+        F.sum("n").alias("accounts"), F.coalesce(F.sum(is_known), F.lit(0)).alias("known"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum(is_known)).alias("mean_value"),
+        *[F.min(F.when(F.col("upto") * 100 >= F.col("all_known") * p, F.col("value"))).alias(f"p{p}")
+          for p in (10, 25, 50, 75, 90)])
+    # All four rows are there even when a population is empty.
+    rows = spark.createDataFrame([(p, m) for p in ("upgraders", "active") for m in ("tenure_mths", "lines")],
+                                 "population string, measure string")
+    return rows.join(profile, ["population", "measure"], "left").fillna(0, ["accounts", "known"])
+
+
 SCORE_COVERAGE_CHECK_SQL = """
 WITH s AS (SELECT DISTINCT score_model_id, rpt_mth, date_trunc('month', rpt_mth)::DATE AS run_date, cust_id, acct_num
            FROM score_history),
@@ -112,3 +145,30 @@ SELECT m.score_model_id, m.rpt_mth, coalesce(ps.population, 0)::BIGINT AS popula
        (m.scored_accounts - m.covered)::BIGINT AS scored_not_eligible
 FROM m LEFT JOIN ps USING (run_date)
 """
+
+ACCOUNT_TENURE_PROFILE_SQL = """
+WITH snap AS (
+  SELECT *, row_number() OVER (PARTITION BY cust_id, acct_num ORDER BY total_lines_on_acct DESC NULLS LAST,
+                               acct_active_loan_cnt DESC NULLS LAST, acct_tenure_mnths DESC NULLS LAST) AS place
+  FROM account_snapshot WHERE rpt_mth = DATE '2024-05-01' AND base_mth IS NOT NULL
+), people AS (
+  SELECT DISTINCT 'upgraders' AS population, p.cust_id, p.acct_num FROM purchases p
+  WHERE p.fin_upg_flag = 'Y' AND p.pymnt_dt BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+    AND p.rpt_mth = DATE '2024-06-01'
+    AND EXISTS (SELECT 1 FROM accounts a WHERE a.cust_id = p.cust_id AND a.acct_num = p.acct_num
+                AND (a.acct_term_dt IS NULL OR a.acct_term_dt > DATE '2024-05-31'))
+  UNION ALL
+  SELECT DISTINCT 'active' AS population, cust_id, acct_num FROM accounts
+  WHERE acct_status_ind = 'A' AND acct_estb_dt < DATE '2024-06-01'
+), vals AS (
+  SELECT p.population, 'tenure_mths' AS measure, s.acct_tenure_mnths AS value
+  FROM people p LEFT JOIN snap s ON s.cust_id = p.cust_id AND s.acct_num = p.acct_num AND s.place = 1
+  UNION ALL
+  SELECT p.population, 'lines' AS measure, s.total_lines_on_acct AS value
+  FROM people p LEFT JOIN snap s ON s.cust_id = p.cust_id AND s.acct_num = p.acct_num AND s.place = 1
+)
+SELECT population, measure, count(*) AS accounts, count(value) AS known, avg(value) AS mean_value,
+       quantile_disc(value, 0.10) AS p10, quantile_disc(value, 0.25) AS p25, quantile_disc(value, 0.50) AS p50,
+       quantile_disc(value, 0.75) AS p75, quantile_disc(value, 0.90) AS p90
+FROM vals GROUP BY population, measure
+"""

@@ -3,7 +3,8 @@ and on the odd tables (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from propel.plans import audits, backtests, formula_reports, ingest, modelling, scoring_data, training_data, visit_model
+from propel.plans import (audits, backtests, formula_reports, ingest, modelling, monitoring, scoring_data,
+                          training_data, visit_model)
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -31,6 +32,7 @@ CASES = [
     (backtests, "area_propensity_summary"),
     (modelling, "recency_max_fill_values"), (modelling, "fixed_bins"), (modelling, "category_index_fit"),
     (modelling, "preprocess_fit_apply"),
+    (monitoring, "account_tenure_profile"),
     (visit_model, "holdout_split"), (visit_model, "stratified_fold_assign"),
     (visit_model, "visit_price_median"), (visit_model, "median_impute_price"),
     (visit_model, "missing_category_fill"), (visit_model, "category_positive_rate"),
