@@ -39,9 +39,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode every document; ids come with each token's byte offset, from which the text can be decoded."""
-    ranks = byte_bpe.read_ranks(tables.rank_path())
-    return docs.select("doc_id", "source", byte_bpe.encode(F.col("text"), ranks).alias("tokens")).select(
-        "doc_id", "source", "tokens.ids", "tokens.starts")
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(tables.rank_path()), keep=("doc_id", "source"))
 
 
 STAGES = [

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -23,13 +24,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from . import tables, textops
 
 # Pieces remembered by each Python worker.
 CACHE_PIECES = 1 << 18
 LONG_PIECE = 64
-TOKENS = "struct<ids: array<int>, starts: array<int>>"
 
 # Character classes.
 SPACE_OTHER, SPACE, LETTER, NUMBER, OTHER, SHORT_FORM, LONG_FORM = range(7)
@@ -298,19 +299,26 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, rank_file: bytes) -> Column:
-    """Token ids and byte offsets of each text, as ``struct<ids, starts>``.
+def encode(docs: DataFrame, rank_file: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of ``docs`` with the ``ids`` of each text's tokens and the byte offset where each ``starts``.
 
     A null or empty text has no tokens.  Special tokens are never produced:
-    their strings are ordinary text.
+    their strings are ordinary text.  Results leave a task in small batches,
+    since ids take several times the room of the text.
     """
-    @F.arrow_udf(TOKENS)
-    def encoded(column: pa.Array) -> pa.Array:
-        parts = [codec(rank_file).encode(part) for part in textops.chunks(column)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-            [("ids", pa.list_(pa.int32())), ("starts", pa.list_(pa.int32()))]))
+    kept = docs.select(*keep)
+    schema = T.StructType([*kept.schema.fields, *[T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("ids", "starts")]])
 
-    return encoded(text)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in textops.chunks(batch.column(len(keep))):
+                tokens = codec(rank_file).encode(part)
+                others = [c.slice(at, len(part)) for c in batch.columns[:-1]]
+                at += len(part)
+                yield pa.RecordBatch.from_arrays([*others, *tokens.flatten()], schema.names)
+
+    return docs.select(*keep, F.col("text").alias("text to encode")).mapInArrow(encoded, schema)
 
 
 def decode(tokens: Column, rank_file: bytes) -> Column:
@@ -332,9 +340,9 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     Rows stay one to one with ``docs``, repeated and null ids included; other
     columns of ``docs`` are not carried.
     """
-    tokens = docs.select("doc_id", encode(F.col("text"), rank_file).alias("tokens"))
-    both = tokens.select("doc_id", "tokens", decode(F.col("tokens"), rank_file).alias("decoded"))
-    ids = F.col("tokens.ids")
+    tokens = encode(docs, rank_file)
+    both = tokens.select("doc_id", "ids", decode(F.struct("ids", "starts"), rank_file).alias("decoded"))
+    ids = F.col("ids")
     return both.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
