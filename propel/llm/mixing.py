@@ -87,10 +87,12 @@ def curriculum(docs: DataFrame, schedules: DataFrame | None = None) -> DataFrame
 
     def placed(rows: DataFrame) -> DataFrame:
         named = plan.withColumnRenamed("source", "name")
-        return rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumns(
+        found = rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumns(
             {"slot": slot, "long": long})
+        # One key for the join and the running total below, so that documents are shuffled once for both.
+        return found.withColumn("cell", F.xxhash64("source", "slot", "long"))
 
-    slices = placed(sizes).groupBy("source", "slot", "long").agg(
+    slices = placed(sizes).groupBy("cell", "source", "slot", "long").agg(
         F.sum("size").alias("words"), F.first("rest").alias("rest"))
     by_source = Window.partitionBy("source")
     slices = slices.withColumn("short_words", F.coalesce(
@@ -98,11 +100,9 @@ def curriculum(docs: DataFrame, schedules: DataFrame | None = None) -> DataFrame
     long_first = F.col("rest") > F.col("short_words")
     running = by_source.orderBy(F.when(F.col("long") == long_first, 0).otherwise(1), "slot").rowsBetween(
         Window.unboundedPreceding, -1)
-    slices = slices.select(F.col("source").alias("name"), F.col("slot").alias("in_slot"), F.col("long").alias("is_long"),
-                           F.coalesce(F.sum("words").over(running), F.lit(0)).alias("ahead"))
-    joined = placed(docs).join(slices, F.col("source").eqNullSafe(F.col("name")) & (F.col("slot") == F.col("in_slot"))
-                               & (F.col("long") == F.col("is_long"))).drop("name", "in_slot", "is_long")
-    within = Window.partitionBy("source", "slot", "long").orderBy(order, "doc_id", "size").rowsBetween(
+    slices = slices.select("cell", F.coalesce(F.sum("words").over(running), F.lit(0)).alias("ahead"))
+    joined = placed(docs).join(slices, "cell")
+    within = Window.partitionBy("cell").orderBy(order, "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     ahead = F.col("ahead") + F.coalesce(F.sum("size").over(within), F.lit(0))
     found = joined.withColumn("ahead", ahead).withColumn(
@@ -110,7 +110,8 @@ def curriculum(docs: DataFrame, schedules: DataFrame | None = None) -> DataFrame
     point = lambda copy: F.least(F.lit(1.0), (copy * F.col("source_size") + F.col("ahead")) / F.col("target"))
     positions = F.transform(F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)),
                             lambda copy: _time_of(point(copy)))
-    return found.withColumn("positions", positions).drop("slot", "long", "ahead", "passes", "rest", "demand")
+    return found.withColumn("positions", positions).drop(
+        "cell", "slot", "long", "ahead", "passes", "rest", "demand")
 
 
 def _time_of(share: Column) -> Column:
