@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from . import tables, textops
 
 # Pieces remembered by each Python worker.
-CACHE_PIECES = 1 << 18
+CACHE_PIECES = 1 << 17
 LONG_PIECE = 64
 
 # Character classes.
