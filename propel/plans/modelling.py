@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ACCOUNT_KEYS
+from ..functions.dates import add_months
 from ..operators import features, metrics, models, ranking, sampling
 from ..operators.preprocess import FREQUENCY_SPLITS, UNITS_SPLITS, MaxFillImputer, lowercase_columns
 from ..session import ensure_checkpoint_dir, join_path, output_root
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
 from .formula_reports import score_table
-from .scoring_data import MODEL_ID, RUN_DATE, scoring_accounts, scoring_features
+from .scoring_data import MODEL_ID, RUN_DATE, publish_scoring_features, scoring_features
 from .training_data import REPORT_MONTH, model_features
 
 KEYS = list(ACCOUNT_KEYS)
 MODEL_NAME = "accessory_gbt"
+FEATURE_TABLE = "scoring_features_pm0412"
+SCORE_TABLE = "accessory_scores"
 
 
 def _inputs(spark, source_dir):
@@ -34,11 +37,15 @@ def training_rows(spark: SparkSession, source_dir: str, month=REPORT_MONTH) -> D
 
 
 def scoring_input(spark: SparkSession, source_dir: str, run_date=RUN_DATE, model_id: str = MODEL_ID) -> DataFrame:
-    """Published scoring features plus recency/frequency features of the same accounts."""
+    """Scoring features of the run, computed from the raw tables, with recency/frequency features."""
     purchases, accounts, snapshot = _inputs(spark, source_dir)
-    base = scoring_features(accounts, purchases, snapshot, run_date, model_id)
-    recency = features.recency_frequency_features(scoring_accounts(accounts, run_date), purchases, run_date)
-    return lowercase_columns(base.join(recency, KEYS, "left"))
+    return with_recency(scoring_features(accounts, purchases, snapshot, run_date, model_id), purchases, run_date)
+
+
+def with_recency(scoring: DataFrame, purchases: DataFrame, run_date=RUN_DATE) -> DataFrame:
+    """A scoring feature table plus recency/frequency features of its accounts."""
+    recency = features.recency_frequency_features(scoring, purchases, run_date)
+    return lowercase_columns(scoring.join(recency, KEYS, "left"))
 
 
 def model_path(spark: SparkSession, name: str = MODEL_NAME) -> str:
@@ -120,11 +127,12 @@ def _read_text(spark, path: str) -> str | None:
     return "\n".join(spark.sparkContext.textFile(path).collect())
 
 
-def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, path: str | None = None) -> DataFrame:
+def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, path: str | None = None,
+                   mix_table: str = "gbt_class_mix") -> DataFrame:
     """Train the accessory model, save it (overwriting an older one) and report its fit.
 
-    The class mix before and after rebalancing is published as the
-    ``gbt_class_mix`` table.  Returns one report row per split:
+    The class mix before and after rebalancing is published as
+    ``mix_table``.  Returns one report row per split:
     ``train_resampled`` and ``train`` (the unsampled training rows).
     """
     path = path or model_path(spark)
@@ -133,7 +141,7 @@ def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, pat
     model.write().overwrite().save(path)
     _write_text(spark, path + ".trained_on.json", training_fingerprint(spark, source_dir, month))
     replace_table(class_mix(train, "label", "before").unionByName(class_mix(balanced, "label", "after")),
-                  "gbt_class_mix")
+                  mix_table)
     report = fit_report(model, balanced, "train_resampled", prepared=True).unionByName(
         fit_report(model, train, "train"))
     return spark.createDataFrame(report.collect(), report.schema)
@@ -148,7 +156,7 @@ def load_model(spark: SparkSession, path: str | None = None) -> PipelineModel:
 
 
 def ensure_model(spark: SparkSession, source_dir: str, path: str | None = None,
-                 month=REPORT_MONTH) -> PipelineModel:
+                 month=REPORT_MONTH, mix_table: str = "gbt_class_mix") -> PipelineModel:
     """Load the saved model; train and save it first when none was trained on these inputs.
 
     A model is reused only when the record saved beside it names the same
@@ -156,22 +164,36 @@ def ensure_model(spark: SparkSession, source_dir: str, path: str | None = None,
     """
     path = path or model_path(spark)
     if _read_text(spark, path + ".trained_on.json") != training_fingerprint(spark, source_dir, month):
-        train_and_save(spark, source_dir, month, path=path)
+        train_and_save(spark, source_dir, month, path=path, mix_table=mix_table)
     return load_model(spark, path)
 
 
 def publish_scores(spark: SparkSession, model: PipelineModel, scoring: DataFrame,
-                   table: str = "accessory_scores") -> DataFrame:
+                   table: str = SCORE_TABLE) -> DataFrame:
     """Score, rank into deciles and centiles fitted on the batch, flag and publish."""
     scored = models.score(model, scoring).withColumn("_cls", F.col("prediction"))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    return replace_table(score_table(scored, "prob", "_cls"), table)
+    try:
+        return replace_table(score_table(scored, "prob", "_cls"), table)
+    finally:
+        scored.unpersist()
+
+
+def score_feature_table(spark: SparkSession, source_dir: str, feature_table: str = FEATURE_TABLE,
+                        table: str = SCORE_TABLE, run_date=RUN_DATE) -> DataFrame:
+    """Score a published feature table with the saved model and replace the score table ``table``.
+
+    Only the recency/frequency features are computed here, from the purchases in ``source_dir``.
+    """
+    purchases = read_table(spark, source_dir, "purchases")
+    scoring = with_recency(spark.table(feature_table), purchases, run_date)
+    return publish_scores(spark, ensure_model(spark, source_dir), scoring, table)
 
 
 def batch_score_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score June 2024's accounts with the saved model and replace the score table."""
-    model = ensure_model(spark, source_dir)
-    return publish_scores(spark, model, scoring_input(spark, source_dir))
+    """Publish June 2024's scoring features, score that table and replace the score table."""
+    publish_scoring_features(spark, source_dir, table=FEATURE_TABLE)
+    return score_feature_table(spark, source_dir)
 
 
 def model_roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,34 +212,52 @@ def model_roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).alias("max_abs_diff"))
 
 
-def model_evaluation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the saved model, score the labelled month and report class mix, metrics and lift.
-
-    Long format: ``section, name, class_label, value``.
-    """
-    model = ensure_model(spark, source_dir)
-    rows = training_rows(spark, source_dir)
-    scored = models.score(model, rows).select(
+def score_labelled(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``label, prob, pred`` of labelled rows."""
+    return models.score(model, rows).select(
         F.col("label").cast("int").alias("label"), "prob", F.col("prediction").cast("int").alias("pred"))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def evaluation(scored: DataFrame) -> DataFrame:
+    """Class mix, classification metrics, AUC and decile lift of scored rows: ``section, name, class_label, value``."""
     mix = (class_mix(scored, "label", "scored")
            .select(F.lit("class_mix").alias("section"), F.lit("pct").alias("name"),
                    F.col("label").cast("string").alias("class_label"), F.col("pct").alias("value")))
     report = metrics.classification_report(scored, "label", "pred")
-    rep = report.select(F.lit("classification").alias("section"),
-                        F.explode(F.array(*[F.struct(F.lit(m).alias("name"), F.col(m).cast("double").alias("value"))
-                                            for m in ("precision", "recall", "f1", "support")])).alias("_m"),
-                        F.col("class_name").alias("class_label")) \
+    measures = F.explode(F.array(*[F.struct(F.lit(m).alias("name"), F.col(m).cast("double").alias("value"))
+                                   for m in ("precision", "recall", "f1", "support")])).alias("_m")
+    classes = report.select(F.lit("classification").alias("section"), measures, F.col("class_name").alias("class_label")) \
         .select("section", "_m.name", "class_label", "_m.value")
-    auc = metrics.auc(scored.withColumn("_k", F.lit(1)), "label", "prob", ["_k"]) \
-        .select(F.lit("ranking").alias("section"), F.lit("auc").alias("name"),
-                F.lit(None).cast("string").alias("class_label"), "auc")
+    auc = metrics.auc(scored.withColumn("_k", F.lit(1)), "label", "prob", ["_k"]).select(
+        F.lit("ranking").alias("section"), F.lit("auc").alias("name"),
+        F.lit(None).cast("string").alias("class_label"), F.col("auc").alias("value"))
     lift = ranking.lift_table(ranking.quantile_bucket(scored, "prob", 10, "decile", relative_error=1e-4, base=0),
-                              "decile", "label")
-    lift_rows = lift.select(F.lit("lift").alias("section"), F.lit("lift").alias("name"),
-                            F.col("decile").cast("string").alias("class_label"), "lift")
-    return mix.unionByName(rep).unionByName(auc.withColumnRenamed("auc", "value")) \
-        .unionByName(lift_rows.withColumnRenamed("lift", "value"))
+                              "decile", "label").select(
+        F.lit("lift").alias("section"), F.lit("lift").alias("name"),
+        F.col("decile").cast("string").alias("class_label"), F.col("lift").alias("value"))
+    return mix.unionByName(classes).unionByName(auc).unionByName(lift)
+
+
+def model_evaluation_report(spark: SparkSession, source_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """How a model trained on the month before ``month`` does on its own rows and on those of ``month``.
+
+    The saved model of that earlier month is loaded, or trained first where
+    there is none for these inputs.  Long format: ``split, section, name,
+    class_label, value`` with the splits ``train`` and ``unseen``.
+    """
+    earlier = add_months(month, -1)
+    name = f"{MODEL_NAME}_{earlier:%Y%m}"
+    model = ensure_model(spark, source_dir, model_path(spark, name), earlier, mix_table=f"{name}_class_mix")
+    reports = []
+    for split, rows_month in (("train", earlier), ("unseen", month)):
+        scored = score_labelled(model, training_rows(spark, source_dir, rows_month)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            report = evaluation(scored).select(F.lit(split).alias("split"), "section", "name", "class_label", "value")
+            # A few dozen rows, kept as values so that the scored rows can be released.
+            reports.append(spark.createDataFrame(report.collect(), report.schema))
+        finally:
+            scored.unpersist()
+    return reports[0].unionByName(reports[1])
 
 
 # ---------------------------------------------------------------------------
