@@ -141,7 +141,8 @@ def predict(text: Column, model: Model) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang", "score"])
 
-    return predicted(text)
+    # Spark repeats a deterministic function for a filter on its result; that would run the model twice.
+    return predicted.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -28,3 +28,10 @@ def test_no_labelled_documents(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs, language_id.train_on_corpus(docs)).first().lang_pred == "und"
     assert language_id.identify(docs.limit(0), language_id.train_on_corpus(docs.limit(0))).count() == 0
+
+
+def test_filtering_by_the_result_runs_the_model_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text", "en")], "doc_id long, text string, lang string")
+    guess = language_id.predict(F.col("text"), language_id.train(docs)).alias("guess")
+    docs.select("doc_id", guess).where("guess.lang != 'und'").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
