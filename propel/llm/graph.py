@@ -23,6 +23,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return others.unionByName(lowest.withColumnRenamed("m", "v")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs from a single root and no root hangs from another node."""
+    upper = edges.select(F.col("u").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+    lower = edges.select(F.col("v").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))
+    nodes = upper.unionByName(lower).groupBy("node").agg((F.sum("above") + F.max("below")).alias("roles"))
+    return nodes.agg(F.count_if(F.col("roles") > 1)).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (columns ``u``, ``v``); the root is its component's smallest node.
 
@@ -32,12 +40,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = tables.saved(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                          .where("u != v").distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    while not _settled(edges):
         edges = tables.saved(_small_star(_large_star(edges)), "stars")
     roots = edges.select(F.col("v").alias("node")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
