@@ -8,16 +8,15 @@ their exact similarity, and classes are the connected components of the
 verified links.
 
 Within a bucket of candidates every text is compared with one leader, not
-with every other text, and texts already in the leader's class not at all.
-Where a bucket still holds several classes, further rounds choose other
-leaders in ever narrower buckets, of texts that agree in two or three bands at
-once: there the leader is among a text's closest relatives.  Each round takes
-as many comparisons as texts at most, so large groups of copies stay linear.
+with every other text, so large groups of copies stay linear.  Where
+buckets still hold several classes, a second round adds other leaders, also
+those of narrower buckets, of texts that agree in two or three bands at once:
+there the leader is among a text's closest relatives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 14 bands of 4 draws miss one pair in 1,600 at a similarity of 0.8.
 BANDS, BAND_DRAWS = 14, 4
-# Bands that must agree besides the first, as distances from it, for each round of leaders.
-ROUNDS = ((), (), (1,), (2,), (3,), (1, 3))
+# For each round of leaders, its kinds of buckets: the bands that must agree besides the first, as distances from it.
+ROUNDS = (((),), ((), (1,), (2,), (3,), (1, 3)))
 # Document frequencies are counted for this many groups of shingles, whatever the corpus size.
 FREQUENCY_SLOTS = 1 << 18
 # Damps the inverse document frequency: a shingle in a third of all texts still weighs 0.95 of a rare one, since
@@ -181,16 +180,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return compared.where(F.col("similarity") >= SIMILARITY).select("u", "v")
 
 
-def _buckets(members: DataFrame, distances: tuple[int, ...]) -> DataFrame:
-    """One row per text and band; texts share a bucket when that band and those at ``distances`` from it agree."""
-    agreeing = [F.get("bands", (F.col("band") + d) % BANDS) for d in (0, *distances)]
-    return members.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
-        "digest", "root", F.xxhash64("band", *agreeing).alias("bucket"))
+def _buckets(members: DataFrame, kinds: Sequence[tuple[int, ...]]) -> DataFrame:
+    """One row per text, kind and band; texts share a bucket when that band and those at the kind's distances agree."""
+    def keys(kind: int, distances: tuple[int, ...]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+            F.lit(kind), band, *[F.get("bands", (band + d) % BANDS) for d in (0, *distances)]))
+
+    return members.select("digest", "root", F.explode(
+        F.concat(*[keys(i, distances) for i, distances in enumerate(kinds)])).alias("bucket"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The texts that share a bucket with a text of another class."""
-    keyed = _buckets(members, ())
+    keyed = _buckets(members, ((),))
     mixed = keyed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     digests = keyed.join(mixed.select("bucket"), "bucket", "left_semi").select("digest").distinct()
     return tables.saved(members.join(digests, "digest", "left_semi"), "unsettled")
@@ -219,10 +221,15 @@ def classes(docs: DataFrame) -> DataFrame:
     texts = tables.saved(texts.select("digest", "text").join(members.select("digest"), "digest", "left_semi")
                          .groupBy("digest").agg(F.any_value("text").alias("text")), "candidate-texts")
     rooted = keyed.withColumn("root", F.col("digest"))
-    for number, distances in enumerate(ROUNDS):
-        buckets = _buckets(members, distances)
+    for number, kinds in enumerate(ROUNDS):
+        if number:
+            members = _unsettled(_merged(members, roots))
+        buckets = _buckets(members, kinds)
+        # One order for all buckets first, so that a group of copies has few leaders; then one per bucket, so that
+        # a text meets many different ones.
+        order = F.xxhash64("digest", "bucket") if number else F.xxhash64("digest")
         leaders = buckets.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("digest", F.lit(number)), "digest", "root")).alias("leader"),
+            F.min(F.struct(order, "digest", "root")).alias("leader"),
             F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket", "leader")
         pairs = buckets.join(leaders, "bucket").where("root != leader.root").select(
             F.least("digest", "leader.digest").alias("u"), F.greatest("digest", "leader.digest").alias("v")).distinct()
@@ -230,9 +237,6 @@ def classes(docs: DataFrame) -> DataFrame:
         links = _verified(pairs, texts, idf).join(root.toDF("u", "a"), "u").join(root.toDF("v", "b"), "v")
         roots = graph.components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
         rooted = _merged(rooted, roots)
-        members = _unsettled(_merged(members, roots))
-        if members.isEmpty():
-            break
     with_words = rooted.where("bands is not null")
     first = with_words.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.min(
         F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("pick"))
