@@ -20,18 +20,17 @@ from pyspark.sql import functions as F
 
 # Distinct values per value-range slice the running-total window may hold.
 SLICE_TARGET = 200_000
-MAX_SLICES = 65_536
-SKETCH_ERROR = 0.001
 
 
 def _slice_bounds(df: DataFrame, value_col: str) -> list[float]:
     """Value boundaries that cut the distinct values of ``value_col`` into slices."""
     n = df.count()
-    slices = max(1, min(MAX_SLICES, math.ceil(n / SLICE_TARGET)))
+    slices = max(1, math.ceil(n / SLICE_TARGET))
     if slices == 1:
         return []
     probs = [i / slices for i in range(1, slices)]
-    bounds = df.approxQuantile(value_col, probs, SKETCH_ERROR)
+    # A quarter of a slice of error on either side keeps every slice within one and a half times its target.
+    bounds = df.approxQuantile(value_col, probs, 0.25 / slices)
     return sorted({float(b) for b in bounds if b is not None and not math.isnan(b)})
 
 

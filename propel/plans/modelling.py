@@ -13,11 +13,12 @@ from ..functions.dates import add_months
 from ..operators import features, metrics, models, ranking, sampling
 from ..operators.preprocess import FREQUENCY_SPLITS, UNITS_SPLITS, MaxFillImputer, lowercase_columns
 from ..session import ensure_checkpoint_dir, join_path, output_root
+from ..sources import files
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
 from .formula_reports import score_table
 from .scoring_data import MODEL_ID, RUN_DATE, publish_scoring_features, scoring_features
-from .training_data import REPORT_MONTH, model_features
+from .training_data import INPUTS, REPORT_MONTH, model_features
 
 KEYS = list(ACCOUNT_KEYS)
 MODEL_NAME = "accessory_gbt"
@@ -93,38 +94,9 @@ def class_mix(df: DataFrame, label_col: str, stage: str) -> DataFrame:
                          (100.0 * F.col("row_count") / F.sum("row_count").over(Window.partitionBy())).alias("pct"))
 
 
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def training_fingerprint(spark: SparkSession, source_dir: str, month) -> str:
-    """What a model was trained on: the input folder, the month and each input's size and time stamp."""
-    import json
-
-    from ..sources.tables import table_path
-
-    tables = {}
-    for name in ("purchases", "accounts", "account_snapshot"):
-        fs, hpath = _fs(spark, table_path(source_dir, name))
-        summary = fs.getContentSummary(hpath)
-        tables[name] = [summary.getLength(), fs.getFileStatus(hpath).getModificationTime()]
-    return json.dumps({"source": source_dir, "month": str(month), "tables": tables}, sort_keys=True)
-
-
-def _write_text(spark, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    return "\n".join(spark.sparkContext.textFile(path).collect())
+    """What a model was trained on: the input tables as they are now, and the month."""
+    return files.input_fingerprint(spark, source_dir, INPUTS, month=month)
 
 
 def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, path: str | None = None,
@@ -139,7 +111,7 @@ def train_and_save(spark: SparkSession, source_dir: str, month=REPORT_MONTH, pat
     train = training_rows(spark, source_dir, month)
     model, balanced = train_gbt(train)
     model.write().overwrite().save(path)
-    _write_text(spark, path + ".trained_on.json", training_fingerprint(spark, source_dir, month))
+    files.write_text(spark, path + ".trained_on.json", training_fingerprint(spark, source_dir, month))
     replace_table(class_mix(train, "label", "before").unionByName(class_mix(balanced, "label", "after")),
                   mix_table)
     report = fit_report(model, balanced, "train_resampled", prepared=True).unionByName(
@@ -163,7 +135,7 @@ def ensure_model(spark: SparkSession, source_dir: str, path: str | None = None,
     input folder, month and input sizes and time stamps.
     """
     path = path or model_path(spark)
-    if _read_text(spark, path + ".trained_on.json") != training_fingerprint(spark, source_dir, month):
+    if files.read_text(spark, path + ".trained_on.json") != training_fingerprint(spark, source_dir, month):
         train_and_save(spark, source_dir, month, path=path, mix_table=mix_table)
     return load_model(spark, path)
 

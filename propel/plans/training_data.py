@@ -12,11 +12,13 @@ from .. import ACCOUNT_KEYS
 from ..functions.dates import ReportWindow, month_starts
 from ..operators import cohorts, features
 from ..session import join_path, output_root
+from ..sources import files
 from ..sources.sinks import empty_partitions, write_parquet, write_partitions
 from ..sources.tables import read_table
 
 KEYS = list(ACCOUNT_KEYS)
 REPORT_MONTH = dt.date(2024, 6, 1)
+INPUTS = ("purchases", "accounts", "account_snapshot")
 TRAINING_COLUMNS = ["cust_id", "acct_num", "acc_flag", *features.SNAPSHOT_COLUMNS,
                     *features.TRAILING_COLUMNS]
 
@@ -160,40 +162,28 @@ def backfill_training_sets(spark: SparkSession, source_dir: str, first=dt.date(2
 
     All pending months are computed in one plan and written with dynamic
     partition overwrite, so a rerun replaces only the months it writes and
-    never duplicates rows.  With ``resume`` months whose partition already
-    holds a completed write are skipped, which makes a stopped backfill
-    restartable.
+    never duplicates rows.  With ``resume`` months already completed from the
+    same input are skipped, which makes a stopped backfill restartable; each
+    month's ``_DONE`` file records the input it was made from.
     """
-    purchases, accounts, snapshot = _tables(spark, source_dir, "purchases", "accounts", "account_snapshot")
+    purchases, accounts, snapshot = _tables(spark, source_dir, *INPUTS)
+    stamp = files.input_fingerprint(spark, source_dir, INPUTS)
     root = join_path(out_root or output_root(spark), "training_set_backfill")
     months = month_starts(first, last)
-    pending = [m for m in months
-               if not (resume and _path_exists(spark, join_path(root, f"rpt_mth={m.isoformat()}", "_DONE")))]
+    done = {m: join_path(root, f"rpt_mth={m.isoformat()}", "_DONE") for m in months}
+    pending = [m for m in months if not (resume and files.read_text(spark, done[m]) == stamp)]
     if pending:
         table = training_sets(purchases, accounts, snapshot, pending)
         # A month without rows is not written, so its earlier rows go first.
         empty_partitions(spark, root, "rpt_mth", pending, table.schema)
         write_partitions(table, root, ["rpt_mth"])
         for m in pending:
-            _touch(spark, join_path(root, f"rpt_mth={m.isoformat()}", "_DONE"))
+            files.write_text(spark, done[m], stamp)
     return (spark.read.parquet(root)
             .where(F.col("rpt_mth").isin(months))
             .select("rpt_mth", *TRAINING_COLUMNS))
 
 
-def _touch(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
-
-
-def _path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def training_set_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training tables for July 2023 to June 2024, rebuilt from scratch."""
     return backfill_training_sets(spark, source_dir, resume=False)

@@ -33,6 +33,17 @@ def test_a_month_without_lines_leaves_the_backfill(spark, tmp_path):
     assert got == rows(training_data.backfill_training_sets(spark, source, out_root=fresh, **months))
 
 
+def test_a_resumed_backfill_redoes_months_of_changed_input(spark, tmp_path):
+    months = dict(first=dt.date(2024, 4, 1), last=dt.date(2024, 4, 1), out_root=str(tmp_path / "out"))
+    before = rows(training_data.backfill_training_sets(spark, data_dir("sf0.001"), **months))
+    source = changed_copy(spark, tmp_path, purchases=lambda p: p.where("acct_num % 2 = 0"))
+    after = rows(training_data.backfill_training_sets(spark, source, **months))
+    assert 0 < len(after) < len(before)
+    written = sorted((tmp_path / "out").rglob("*.parquet"))
+    assert rows(training_data.backfill_training_sets(spark, source, **months)) == after
+    assert sorted((tmp_path / "out").rglob("*.parquet")) == written
+
+
 def test_mended_lines_leave_the_quarantine(spark, tmp_path):
     out = str(tmp_path / "out")
     ingest.ingest_purchases(spark, data_dir("sf0.001"), out)
