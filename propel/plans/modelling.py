@@ -17,7 +17,7 @@ from ..sources import files
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
 from .formula_reports import score_table
-from .scoring_data import MODEL_ID, RUN_DATE, publish_scoring_features, scoring_features
+from .scoring_data import MODEL_ID, RUN_DATE, publish_scoring_features, scoring_accounts, scoring_features
 from .training_data import INPUTS, REPORT_MONTH, model_features
 
 KEYS = list(ACCOUNT_KEYS)
