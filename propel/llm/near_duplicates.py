@@ -7,11 +7,13 @@ agree in a whole band of draws are candidates, candidates are verified by
 their exact similarity, and classes are the connected components of the
 verified links.
 
-Within a bucket of candidates every text is compared with one leader, not
-with every other text, so large groups of copies stay linear.  Where
+Within a bucket of candidates every text is first compared with one leader,
+not with every other text, so large groups of copies stay linear.  Where
 buckets still hold several classes, a second round adds other leaders, also
 those of narrower buckets, of texts that agree in two or three bands at once:
-there the leader is among a text's closest relatives.
+there the leader is among a text's closest relatives.  In buckets that are
+still mixed after that, all texts of different classes are compared, block by
+block, so that two texts similar only to each other are found as well.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ FREQUENCY_SLOTS = 1 << 18
 # Damps the inverse document frequency: a shingle in a third of all texts still weighs 0.95 of a rare one, since
 # copies of a large group must not make their own text worthless.
 IDF_PRIOR = 1000.0
+# Mixed buckets are compared in blocks of about this many bytes; a short text counts as SHORT_BYTES, which bounds their number.
+BLOCK_BYTES, SHORT_BYTES = 1 << 20, 1 << 10
+# So many shingles at a time are laid out as a matrix.
+MATRIX_COLUMNS = 4096
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,6 +204,83 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return tables.saved(members.join(digests, "digest", "left_semi"), "unsettled")
 
 
+def _levels(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, key and weight of every shingle, with a key of its own for each repetition within a text.
+
+    The weight that two texts share is then the sum over their common keys.
+    """
+    parts, at = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.float32))], 0
+    for part in textops.chunks(column):
+        row, hashed, counts = shingles(part)
+        level = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashed = np.repeat(hashed, counts).astype(np.uint64)
+        key = textops.mix(hashed + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        parts.append((np.repeat(row, counts) + at, key, idf[(hashed % np.uint64(len(idf))).astype(np.int64)]))
+        at += len(part)
+    row, key, weight = (np.concatenate(x) for x in zip(*parts))
+    return row, key, weight
+
+
+def similar_pairs(left: pa.Array, right: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs, one text from each side, whose similarity reaches the threshold."""
+    (row, key, weight), (other_row, other_key, other_weight) = _levels(left, idf), _levels(right, idf)
+    total = np.bincount(row, weight, len(left))[:, None] + np.bincount(other_row, other_weight, len(right))
+    common = np.intersect1d(key, other_key)
+    shared = np.zeros(total.shape, np.float32)
+
+    def matrix(keys: np.ndarray, rows: np.ndarray, values: np.ndarray, part: np.ndarray, n: int) -> np.ndarray:
+        at = np.minimum(np.searchsorted(part, keys), len(part) - 1)
+        found = part[at] == keys
+        out = np.zeros((n, len(part)), np.float32)
+        out[rows[found], at[found]] = values[found]
+        return out
+
+    for start in range(0, len(common), MATRIX_COLUMNS):
+        part = common[start:start + MATRIX_COLUMNS]
+        shared += matrix(key, row, weight, part, len(left)) @ matrix(
+            other_key, other_row, np.ones(len(other_key), np.float32), part, len(right)).T
+    return np.nonzero((shared > 0) & (shared >= SIMILARITY * (total - shared)))
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``u, v``: the classes joined by a similar pair of texts in any bucket that holds several classes.
+
+    In each bucket the texts outside its largest class are compared with all
+    others.  Both sides are dealt into blocks, and each pair of blocks is a
+    group of its own.
+    """
+    size = F.greatest(F.octet_length("text"), F.lit(SHORT_BYTES)).cast("long").alias("size")
+    buckets = _buckets(members, ((),)).join(texts.select("digest", size), "digest")
+    by_class = buckets.groupBy("bucket", "root").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    # Of two texts one was the other's leader.
+    mixed = by_class.groupBy("bucket").agg(
+        F.max(F.struct("size", "root")).alias("largest"), F.sum("size").alias("size"), F.sum("n").alias("n")).where(
+        "n > 2 and size > largest.size").select(
+        "bucket", F.col("largest.root").alias("largest"),
+        F.ceil((F.col("size") - F.col("largest.size")) / BLOCK_BYTES).alias("rows"),
+        F.ceil(F.col("size") / BLOCK_BYTES).alias("columns"))
+    dealt = buckets.drop("size").join(mixed, "bucket")
+
+    def side(rows: DataFrame, own: str, across: str, n_own: str, n_across: str) -> DataFrame:
+        return rows.select("bucket", "digest", "root", F.lit(own == "row").alias("outside"),
+                           F.pmod(F.xxhash64("digest"), F.col(n_own)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_across) - 1)).alias(across))
+
+    cells = side(dealt.where("root != largest"), "row", "column", "rows", "columns").unionByName(
+        side(dealt, "column", "row", "columns", "rows"))
+
+    def compared(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        sides = [cell.filter(mask) for mask in (cell["outside"], pc.invert(cell["outside"]))]
+        left, right = (x["text"].combine_chunks() for x in sides)
+        i, j = similar_pairs(left, right, idf) if len(left) and len(right) else (np.zeros(0, np.int64),) * 2
+        links = pa.table({"u": sides[0]["root"].take(pa.array(i)), "v": sides[1]["root"].take(pa.array(j))})
+        return links.filter(pc.not_equal(links["u"], links["v"])).group_by(["u", "v"]).aggregate([])
+
+    return cells.join(texts, "digest").select("bucket", "row", "column", "outside", "root", "text").groupBy(
+        "bucket", "row", "column").applyInArrow(compared, "u binary, v binary")
+
+
 def _merged(rooted: DataFrame, roots: DataFrame) -> DataFrame:
     """``rooted`` with each root replaced by the one it has been merged into."""
     renamed = roots.select(F.col("node").alias("root"), F.col("root").alias("merged"))
@@ -237,6 +320,8 @@ def classes(docs: DataFrame) -> DataFrame:
         links = _verified(pairs, texts, idf).join(root.toDF("u", "a"), "u").join(root.toDF("v", "b"), "v")
         roots = graph.components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
         rooted = _merged(rooted, roots)
+    members = _unsettled(_merged(members, roots))
+    rooted = _merged(rooted, graph.components(_remaining_links(members, texts, idf)))
     with_words = rooted.where("bands is not null")
     first = with_words.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.min(
         F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("pick"))

@@ -39,6 +39,32 @@ def test_links_equal_brute_force_away_from_the_threshold(spark):
     assert kept == len(set(found.values()))
 
 
+def test_close_pairs_inside_a_large_family(spark):
+    """Made-up pages that share a template, 0.7 alike, among them pairs that are close only to each other."""
+    rng = random.Random(5)
+    fresh = lambda n: [f"x{rng.randrange(10 ** 9)}" for _ in range(n)]
+    template = fresh(204)
+    texts = [template + fresh(43) for _ in range(1000)]
+    texts += [text[:-15] + fresh(15) for text in texts[:40]]
+    assert plain_similarity(" ".join(texts[0]), " ".join(texts[1])) < 0.72
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(docs).collect()}
+    assert found == {i: i if i < 1000 else i - 1000 for i in range(1040)}
+
+
+def test_similar_pairs_equal_the_pairwise_similarity(spark):
+    import pyarrow as pa
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(30)}" for _ in range(80)] + ["again"] * 40
+    texts = [" ".join(base[:rng.randrange(60, 121)]) for _ in range(30)] + ["", "one two"]
+    idf = np.linspace(1, 2, near_duplicates.FREQUENCY_SLOTS).astype(np.float32)
+    i, j = near_duplicates.similar_pairs(pa.array(texts), pa.array(texts), idf)
+    pairs = spark.createDataFrame([(a, b, x, y) for a, x in enumerate(texts) for b, y in enumerate(texts)],
+                                  "i long, j long, x string, y string")
+    wanted = pairs.where(near_duplicates.similarity(pairs.x, pairs.y, idf) >= near_duplicates.SIMILARITY).collect()
+    assert set(zip(i.tolist(), j.tolist())) == {(r.i, r.j) for r in wanted}
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     import pyarrow as pa
     idf = np.ones(near_duplicates.FREQUENCY_SLOTS, np.float32)
