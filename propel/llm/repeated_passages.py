@@ -5,6 +5,10 @@ without white space and letter case.  Of equal units anywhere in the corpus
 the earliest stays, by document id and place; later ones are marked, and a
 run of marked units with at least ``MIN_WORDS`` words is cut out.  Shorter
 runs stay, since single common sentences are no copied passage.
+
+A copied passage may begin and end inside sentences.  Around every repeated
+unit, as far as its neighbours reach, texts are therefore also compared by
+all stretches of ``MIN_WORDS`` words, and stretches seen earlier are cut too.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,37 +70,79 @@ def unit_hashes(text: Column) -> Column:
     return hashed(text)
 
 
-def _without(text: str, units: Units, marked: list[int], min_words: int) -> tuple[str, list[dict]]:
-    """``text`` without its long runs of marked units, and where those were."""
+def stretches(text: Column, repeated: Column, min_words: int) -> Column:
+    """Place and hash of every stretch of ``min_words`` words within the ``repeated`` units and those next to them."""
+    kind = pa.struct([("word", pa.int32()), ("stretch", pa.int64())])
+
+    @F.arrow_udf("array<struct<word: int, stretch: long>>")
+    def hashed(column: pa.Array, numbers: pa.Array) -> pa.Array:
+        parts, at = [], 0
+        for part in textops.chunks(column):
+            text, own = textops.unpack(part), numbers.slice(at, len(part))
+            at += len(part)
+            units = cut(text)
+            sizes = pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False)
+            chosen = np.repeat(units.unit_at[:-1], sizes) + own.flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(part)), np.diff(units.unit_at))
+            near = np.zeros(len(row), bool)
+            for step in (-1, 0, 1):
+                beside = np.clip(chosen + step, 0, len(row) - 1)
+                near[beside[row[beside] == row[chosen]]] = True
+            starts, ends = textops.words(text.points, text.point_at)
+            row, inside = np.repeat(row, units.words), np.append(0, np.cumsum(np.repeat(near, units.words)))
+            first = np.arange(max(0, len(starts) - min_words + 1))
+            last = first + min_words - 1
+            first = first[(inside[last + 1] - inside[first] == min_words) & (row[first] == row[last])]
+            words = textops.RunHasher(textops.lower_case()[text.points])(starts, ends)
+            stretch = np.zeros(len(first), np.uint64)
+            for i in range(min_words):
+                stretch = stretch * np.uint64(0x2545F4914F6CDD1D) + words[first + i]
+            values = pa.StructArray.from_arrays([
+                pa.array(first - np.searchsorted(row, row[first]), pa.int32()),
+                pa.array(textops.mix(stretch).view(np.int64))], fields=list(kind))
+            offsets = np.searchsorted(row[first], np.arange(len(part) + 1))
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(kind))
+
+    return hashed(text, repeated)
+
+
+def _without(text: str, marked: list[int], copied: list[int], min_words: int) -> tuple[str, list[dict]]:
+    """``text`` without its long runs of marked units and its copied stretches of words, and where those were."""
+    unpacked = textops.unpack(pa.array([text]))
+    units = cut(unpacked)
     flags = np.zeros(len(units.starts) + 2, bool)
     flags[np.asarray(marked, np.int64) + 1] = True
     first, past = np.flatnonzero(flags[1:] & ~flags[:-1]), np.flatnonzero(flags[:-1] & ~flags[1:])
     words = np.append(0, np.cumsum(units.words))
-    starts = np.append(units.starts, len(text))
+    long = words[past] - words[first] >= min_words
+    begins = np.append(words[first[long]], np.asarray(copied, np.int64))
+    ends = np.append(words[past[long]], np.asarray(copied, np.int64) + min_words)
+    n = words[-1] + 1
+    gone = np.cumsum(np.bincount(begins, minlength=n) - np.bincount(ends, minlength=n)) > 0
+    edges = np.flatnonzero(np.diff(gone, prepend=False))
+    starts = np.append(textops.words(unpacked.points, unpacked.point_at)[0], len(text))
     parts, spans, at = [], [], 0
-    for a, b in zip(first.tolist(), past.tolist()):
-        if words[b] - words[a] >= min_words:
-            start, end = int(starts[a]), int(starts[b])
-            spans.append({"start": start, "end": end})
-            parts.append(text[at:start])
-            at = end
+    for start, end in starts[edges].reshape(-1, 2).tolist():
+        spans.append({"start": start, "end": end})
+        parts.append(text[at:start])
+        at = end
     return "".join([*parts, text[at:]]), spans
 
 
-def removed(text: Column, marked: Column, min_words: int) -> Column:
+def removed(text: Column, marked: Column, copied: Column, min_words: int) -> Column:
     """``struct<text, removed>``: what is left, and the code-point spans cut from the original text."""
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
-    def cleaned(column: pa.Array, units: pa.Array) -> pa.Array:
+    def cleaned(column: pa.Array, units: pa.Array, words: pa.Array) -> pa.Array:
         rows = []
-        for value, numbers in zip(column, units):
-            text, numbers = value.as_py(), numbers.as_py()
-            left, spans = _without(text, cut(textops.unpack(pa.array([text]))), numbers, min_words) \
-                if text and numbers else (text, [])
+        for value, *numbers in zip(column, units, words):
+            text, (marked, copied) = value.as_py(), [x.as_py() or [] for x in numbers]
+            left, spans = _without(text, marked, copied, min_words) if text and (marked or copied) else (text, [])
             rows.append({"text": left, "removed": spans})
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
 
-    return cleaned(text, marked)
+    return cleaned(text, marked, copied)
 
 
 def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -106,13 +153,23 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     as an earlier copy of the other.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    units = texts.select("row_key", F.coalesce("doc_id", F.lit(LAST_ID)).alias("document"),
-                         F.posexplode(unit_hashes(F.col("text"))).alias("place", "unit"))
+    document = F.coalesce("doc_id", F.lit(LAST_ID)).alias("document")
+    units = texts.select("row_key", document, F.posexplode(unit_hashes(F.col("text"))).alias("place", "unit"))
     earliest = units.groupBy("unit").agg(F.min(F.struct("document", "place")).alias("earliest"), F.count("*").alias("n"))
-    later = units.join(earliest.where("n > 1").drop("n"), "unit").where("struct(document, place) != earliest")
-    marked = later.groupBy("row_key").agg(F.collect_set("place").alias("marked"))
-    joined = texts.join(marked, "row_key", "left")
-    return joined.select("doc_id", removed(F.col("text"), F.col("marked"), min_words).alias("clean")).select(
+    repeated = units.join(earliest.where("n > 1").drop("n"), "unit")
+    later = F.expr("struct(document, place) != earliest")
+    marked = tables.saved(repeated.groupBy("row_key").agg(
+        F.collect_set("place").alias("repeated"), F.collect_set(F.when(later, F.col("place"))).alias("marked")), "repeated-units")
+
+    words = texts.join(marked, "row_key").select("row_key", document, F.inline(
+        stretches(F.col("text"), F.col("repeated"), min_words)))
+    first = words.groupBy("stretch").agg(F.min(F.struct("document", "word")).alias("first"), F.count("*").alias("n"))
+    # A stretch that overlaps its own first place is no copy of it.
+    copied = words.join(first.where("n > 1").drop("n"), "stretch").where(
+        (F.col("document") != F.col("first.document")) | (F.col("word") >= F.col("first.word") + min_words)).groupBy(
+        "row_key").agg(F.collect_set("word").alias("copied"))
+    joined = texts.join(marked.drop("repeated"), "row_key", "left").join(copied, "row_key", "left")
+    return joined.select("doc_id", removed(F.col("text"), F.col("marked"), F.col("copied"), min_words).alias("clean")).select(
         "doc_id", "clean.text", "clean.removed")
 
 

@@ -27,6 +27,18 @@ def test_a_passage_stays_in_the_first_document_only(spark):
             assert (got[i].text, got[i].removed) == (text, [])
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences(spark):
+    rng = random.Random(9)
+    head, whole, tail, common = sentence(rng, 40), sentence(rng, 12), sentence(rng, 50), sentence(rng, 12)
+    copied = " ".join([*head.split()[-30:], whole, *tail.split()[:35]])
+    rows = [(1, f"{head} {whole} {tail} {common}"), (2, f"Own words {copied} and more. {common} {sentence(rng, 30)}"),
+            (3, f"{head} {whole} {tail} {common}")]
+    got = {r.doc_id: r for r in repeated_passages.deduplicate(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[3].text == ""
+    assert got[2].text == rows[1][1].replace(f"{copied} ", "")
+
+
 def test_odd_rows(spark):
     long = " ".join(f"v{i}" for i in range(60)) + "."
     rows = [(None, long, 1), (4, long, 2), (2, None, 3), (3, " \n ", 4), (3, "", 4), (9, long * 2000, 5), (4, long, 2)]
