@@ -153,7 +153,7 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     as an earlier copy of the other.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    document = F.coalesce("doc_id", F.lit(LAST_ID)).alias("document")
+    document = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "row_key").alias("document")
     units = texts.select("row_key", document, F.posexplode(unit_hashes(F.col("text"))).alias("place", "unit"))
     earliest = units.groupBy("unit").agg(F.min(F.struct("document", "place")).alias("earliest"), F.count("*").alias("n"))
     repeated = units.join(earliest.where("n > 1").drop("n"), "unit")

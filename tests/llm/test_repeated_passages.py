@@ -39,6 +39,14 @@ def test_a_passage_that_begins_and_ends_inside_sentences(spark):
     assert got[2].text == rows[1][1].replace(f"{copied} ", "")
 
 
+def test_texts_without_an_id_that_begin_alike(spark):
+    rng = random.Random(10)
+    header, own = sentence(rng, 40), [sentence(rng, 30) for _ in range(2)]
+    docs = spark.createDataFrame([(None, f"{header} {text}") for text in own], "doc_id long, text string")
+    left = sorted(r.text for r in repeated_passages.deduplicate(docs).collect())
+    assert left in [sorted([f"{header} {own[0]}", own[1]]), sorted([own[0], f"{header} {own[1]}"])]
+
+
 def test_odd_rows(spark):
     long = " ".join(f"v{i}" for i in range(60)) + "."
     rows = [(None, long, 1), (4, long, 2), (2, None, 3), (3, " \n ", 4), (3, "", 4), (9, long * 2000, 5), (4, long, 2)]
