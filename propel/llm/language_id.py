@@ -21,6 +21,7 @@ from . import tables, textops
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 SMOOTHING = 0.5
+HASH_RANGE = 1 << 40
 
 
 class Model(NamedTuple):
@@ -54,16 +55,18 @@ def _table(counts: DataFrame, languages: list[str], entries: int) -> tuple[np.nd
 def train(labelled: DataFrame, max_documents: int = 4000, max_words: int = 100_000, max_grams: int = 100_000) -> Model:
     """Fit on ``doc_id, text, lang`` rows; rows without a text or a language are ignored.
 
-    At most about ``max_documents`` of them, picked by a hash of the id, are
-    used, and the tables hold at most ``max_words`` and ``max_grams`` entries.
+    At most about ``max_documents`` of each language, picked by a hash of the
+    id, are used, so a rare language keeps all of its own.  The tables hold at
+    most ``max_words`` and ``max_grams`` entries.
     """
     labelled = labelled.where("text is not null and lang is not null")
     by_language = labelled.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in by_language)
     if not languages:
         return Model([], np.zeros(0), np.zeros(0), np.zeros(0), np.zeros(0))
-    share = min(1.0, max_documents / max(1, sum(r["count"] for r in by_language)))
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    limits = F.create_map(*[x for r in by_language for x in (
+        F.lit(r["lang"]), F.lit(int(min(1.0, max_documents / r["count"]) * HASH_RANGE)).cast("long"))])
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < limits[F.col("lang")])
     words = picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("term"))
     counts = words.where("term != ''").groupBy("lang", "term").agg(F.count("*").alias("n")).persist()
     place = F.explode(F.sequence(F.lit(1), F.length("term")))

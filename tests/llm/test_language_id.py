@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from propel.llm import language_id
@@ -24,6 +25,15 @@ def test_unseen_words_back_off_to_grams_and_odd_texts_are_undetermined(spark):
     assert got == {(1, "en"), (2, "de"), (None, "und"), (4, "und"), (5, "und"), (6, "en")}
 
 
+def test_a_rare_language_keeps_its_labelled_documents(spark):
+    rows = [(i, "the cat and the other thing", "en") for i in range(4000)]
+    rows += [(i, "der hund und die katze nicht", "de") for i in range(4000, 4010)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=20)
+    assert np.isin(language_id._hashes(["katze", "thing"]), model.words).all()
+    texts = spark.createDataFrame([(1, "die katze"), (2, "the thing")], "doc_id long, text string")
+    assert {(r.doc_id, r.lang_pred) for r in language_id.identify(texts, model).collect()} == {(1, "de"), (2, "en")}
+
+
 def test_no_labelled_documents(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_id.identify(docs, language_id.train_on_corpus(docs)).first().lang_pred == "und"
