@@ -131,3 +131,28 @@ def runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def words(points: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word: a run without blank, tab or line break."""
     return runs((points != 0x20) & ((points < 0x09) | (points > 0x0D)), edges)
+
+
+def plain_words(column: pa.Array, digits: bool = False) -> tuple[pa.StringArray, np.ndarray]:
+    """All words of a string column in order, and the number of the first word of every text.
+
+    A word is a run of ASCII letters and characters beyond ASCII, with
+    ``digits`` also of digits.  Only A to Z are lowered; nulls have no words.
+    """
+    column = pc.fill_null(pc.cast(column, pa.string()), "")
+    _, offsets, data = column.buffers()
+    byte_at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    kept = np.arange(256, dtype=np.uint8)
+    kept[:128] = 0
+    letters = np.arange(ord("a"), ord("z") + 1, dtype=np.uint8)
+    kept[letters] = kept[letters - 32] = letters
+    if digits:
+        kept[ord("0"):ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
+    shown = kept[np.frombuffer(data or b"", np.uint8)[byte_at[0]:byte_at[-1]]]
+    byte_at -= byte_at[0]
+    inside = shown > 0
+    starts, ends = runs(inside, byte_at)
+    word_at = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=word_at[1:])
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(word_at), pa.py_buffer(shown[inside]))
+    return words, np.searchsorted(starts, byte_at)
