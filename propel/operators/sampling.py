@@ -6,17 +6,13 @@ so the same row always lands on the same side whatever the partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.columns import portable_hash, unit_hash
-from ..session import ensure_checkpoint_dir
+from . import neighbours
 from .ranking import running_totals
 
 
@@ -62,160 +58,6 @@ def stratified_folds(df: DataFrame, label_col: str, id_col: str, k: int = 5, see
 # ---------------------------------------------------------------------------
 # SMOTE
 
-def _pivot_ids(minority: DataFrame, id_col: str, seed: int, count: int) -> list[int]:
-    """Ids of ``count`` deterministic pivots: the rows with the smallest hash."""
-    return [r[id_col] for r in minority.select(id_col, portable_hash(f"pivot{seed}", id_col).alias("_h"))
-            .orderBy("_h", id_col).limit(count).collect()]
-
-
-def nearest_neighbours(minority: DataFrame, id_col: str, feature_cols: Sequence[str], k: int = 5,
-                       seed: int = 42, cell_size: int = 2000) -> DataFrame:
-    """Exact k nearest other minority rows of every minority row (Euclidean, ties by id).
-
-    Identical rows are handled first, so a large group of copies never lands
-    in one task: all copies sit at the same distance from any other row, so
-    only the ``k + 1`` smallest ids of a group can ever be someone's
-    neighbours.  Each row's rank within its group comes from sliced running
-    totals; the search below runs on those representatives, and rows of
-    groups with more than ``k`` members take the group's smallest other ids
-    at distance 0.
-    """
-    feats = list(feature_cols)
-    pts = minority.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(c) for c in feats])
-    sizes = pts.groupBy(*feats).agg(F.count(F.lit(1)).alias("_m"))
-    if (sizes.agg(F.max("_m")).first()[0] or 0) <= k:
-        # No group of copies is large enough to matter: search all rows directly.
-        return _cell_search(pts, "_id", feats, k, seed, cell_size).select("id", "neighbour_id", "dist", "rank")
-    counted = pts.withColumn("_one", F.lit(1)).withColumn("_v", F.col("_id").cast("double"))
-    ranked = running_totals(counted, feats, "_v", ["_one"]).withColumnRenamed("_one_below", "_pos")
-    ranked = ranked.join(sizes, feats).select("_id", *feats, "_pos", "_m")
-    reps = ranked.where(F.col("_pos") <= k)
-    found = _cell_search(reps.select("_id", *feats), "_id", feats, k, seed, cell_size)
-    small = reps.where(F.col("_m") <= k).select(F.col("_id").alias("id"))
-    searched = found.join(small, "id", "left_semi")
-    firsts = reps.where(F.col("_m") > k).select(*feats, F.col("_id").alias("neighbour_id"))
-    copies = (ranked.where(F.col("_m") > k).select("_id", *feats)
-              .join(firsts, feats).where(F.col("neighbour_id") != F.col("_id"))
-              .select(F.col("_id").alias("id"), "neighbour_id", F.lit(0.0).alias("dist")))
-    by_id = Window.partitionBy("id").orderBy("neighbour_id")
-    copies = copies.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k)
-    return searched.select("id", "neighbour_id", "dist", "rank").unionByName(copies)
-
-
-def _cell_search(minority: DataFrame, id_col: str, feature_cols: Sequence[str], k: int = 5,
-                 seed: int = 42, cell_size: int = 2000) -> DataFrame:
-    """Exact k nearest other rows of every row by pivot cells (no large group of copies).
-
-    Rows are grouped into cells around deterministic pivots.  Each row first
-    finds its k nearest rows inside its own cell, which bounds its k-th
-    distance ``r``.  The triangle inequality then rules out every cell whose
-    pivot is farther than ``r`` plus the cell's radius; the row is sent as a
-    query only to the remaining cells.  Distances are computed with NumPy
-    inside each cell's task, so no pair of rows is ever emitted as a row.
-    Returns ``id, neighbour_id, rank`` (rank 1 nearest).
-    """
-    # Defined here so task closures carry it by value.
-    def _block_knn(queries: np.ndarray, q_ids: np.ndarray, points: np.ndarray, p_ids: np.ndarray, k: int):
-        """Exact k nearest points of each query (excluding itself), ties by id."""
-        out_ids = np.full((len(queries), k), -1, dtype=np.int64)
-        out_d = np.full((len(queries), k), np.inf)
-        if len(points) == 0 or len(queries) == 0:
-            return out_ids, out_d
-        step = max(1, 2_000_000 // max(1, len(points)))
-        for s in range(0, len(queries), step):
-            q = queries[s:s + step]
-            d = ((q[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
-            d[q_ids[s:s + step, None] == p_ids[None, :]] = np.inf
-            order = np.lexsort((np.broadcast_to(p_ids, d.shape), d), axis=1)[:, :k]
-            take = min(k, len(points))
-            out_ids[s:s + step, :take] = p_ids[order[:, :take]]
-            out_d[s:s + step, :take] = np.take_along_axis(d, order[:, :take], axis=1)
-        out_ids[~np.isfinite(out_d)] = -1
-        return out_ids, out_d
-
-    feats = list(feature_cols)
-    spark = minority.sparkSession
-    pts = minority.select(F.col(id_col).alias("_id"), *[F.col(c).cast("double").alias(c) for c in feats])
-    n = pts.count()
-    if n == 0:
-        return spark.createDataFrame([], "id long, neighbour_id long, rank int")
-    n_pivots = max(1, min(4096, math.ceil(n / cell_size)))
-    pivot_ids = _pivot_ids(pts, "_id", seed, n_pivots)
-    pivot_rows = pts.where(F.col("_id").isin(pivot_ids)).orderBy("_id").collect()
-    pivots = np.array([[r[c] for c in feats] for r in pivot_rows], dtype=float)
-    bc = spark.sparkContext.broadcast(pivots)
-
-    def pivot_distances(x: np.ndarray) -> np.ndarray:
-        piv = bc.value
-        out = np.empty((len(x), len(piv)))
-        # Chunks keep the rows x pivots x features temporary near 4M values.
-        step = max(1, 4_000_000 // max(1, piv.size))
-        for s in range(0, len(x), step):
-            out[s:s + step] = np.sqrt(((x[s:s + step, None, :] - piv[None, :, :]) ** 2).sum(axis=2))
-        return out
-
-    def assign(batches):
-        for pdf in batches:
-            d = pivot_distances(pdf[feats].to_numpy(dtype=float))
-            cell = d.argmin(axis=1)
-            yield pdf.assign(_cell=cell.astype(np.int32), _r=d[np.arange(len(pdf)), cell])
-
-    schema = T.StructType(pts.schema.fields + [
-        T.StructField("_cell", T.IntegerType()), T.StructField("_r", T.DoubleType())])
-    # A reliable checkpoint fixes the cell assignment for the three uses below.
-    ensure_checkpoint_dir(spark)
-    cells = pts.mapInPandas(assign, schema).checkpoint(eager=True)
-
-    radius = {r["_cell"]: r["_rad"] for r in cells.groupBy("_cell").agg(F.max("_r").alias("_rad")).collect()}
-    rad = np.array([radius.get(i, -np.inf) for i in range(len(pivots))])
-    bc_rad = spark.sparkContext.broadcast(rad)
-
-    def own_cell(key, pdf):
-        x = pdf[feats].to_numpy(dtype=float)
-        ids = pdf["_id"].to_numpy(dtype=np.int64)
-        _, d = _block_knn(x, ids, x, ids, k)
-        kth = np.sqrt(d[:, -1])
-        return pd.DataFrame({"_id": ids, "_kth": kth})
-
-    bound = cells.groupBy("_cell").applyInPandas(own_cell, "_id long, _kth double")
-
-    def candidate_cells(batches):
-        r_all = bc_rad.value
-        for pdf in batches:
-            d = pivot_distances(pdf[feats].to_numpy(dtype=float))
-            kth = pdf["_kth"].to_numpy(dtype=float)
-            # Triangle inequality: a cell can hold a row within kth only if
-            # dist(query, pivot) - radius <= kth.  The slack only adds cells.
-            reach = (d - r_all[None, :]) <= kth[:, None] * (1 + 1e-9) + 1e-9
-            reach &= np.isfinite(r_all)[None, :]
-            rows, cols = np.nonzero(reach)
-            yield pd.DataFrame({"_id": pdf["_id"].to_numpy()[rows], "_cell": cols.astype(np.int32)})
-
-    with_bound = cells.join(bound, "_id")
-    queries = with_bound.select("_id", *feats, "_kth").mapInPandas(candidate_cells, "_id long, _cell int")
-    query_rows = queries.join(pts, "_id")
-    data_rows = cells.select("_cell", "_id", *feats)
-
-    def search(key, qdf, ddf):
-        if qdf.empty:
-            return pd.DataFrame({"id": [], "neighbour_id": [], "dist": []})
-        q = qdf[feats].to_numpy(dtype=float)
-        qid = qdf["_id"].to_numpy(dtype=np.int64)
-        p = ddf[feats].to_numpy(dtype=float)
-        pid = ddf["_id"].to_numpy(dtype=np.int64)
-        nid, d = _block_knn(q, qid, p, pid, k)
-        keep = nid >= 0
-        return pd.DataFrame({"id": np.repeat(qid, k)[keep.ravel()], "neighbour_id": nid.ravel()[keep.ravel()],
-                             "dist": d.ravel()[keep.ravel()]})
-
-    cands = (query_rows.groupBy("_cell").cogroup(data_rows.groupBy("_cell"))
-             .applyInPandas(search, "id long, neighbour_id long, dist double"))
-    best = Window.partitionBy("id").orderBy("dist", "neighbour_id")
-    return (cands.dropDuplicates(["id", "neighbour_id"])
-            .withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k))
-
-
 def smote(train: DataFrame, label_col: str, id_col: str, feature_cols: Sequence[str], k: int = 5,
           seed: int = 42, minority_label: int = 1) -> DataFrame:
     """Add synthetic minority rows until both classes have the same size.
@@ -224,7 +66,8 @@ def smote(train: DataFrame, label_col: str, id_col: str, feature_cols: Sequence[
     in a fixed hash order; the j-th row made from ``x`` uses one of ``x``'s k
     nearest minority neighbours ``y`` and a weight ``u`` in [0, 1), both drawn
     from a hash of (seed, id, j), giving ``x + u * (y - x)``.  A minority row
-    without any neighbour is copied.  Returns the input rows (``synthetic``
+    without any neighbour is copied, and so is one with more than ``k``
+    identical rows of smaller id, whose nearest neighbours equal it.  Returns the input rows (``synthetic``
     false) and the new rows (``synthetic`` true, id NULL).
     """
     feats = list(feature_cols)
@@ -239,7 +82,8 @@ def smote(train: DataFrame, label_col: str, id_col: str, feature_cols: Sequence[
     if needed <= 0:
         return base
     minority = base.where(F.col(label_col) == minority_label)
-    knn = nearest_neighbours(minority, id_col, feats, k=k, seed=seed)
+    searched = neighbours.distinct_enough(minority, id_col, feats, k).where(F.col("_place") <= k + 1)
+    knn = neighbours.search(searched, id_col, feats, k)
     nn_lists = knn.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("_nn"))
     # Turn order: position of each minority row in hash order (distributed running count).
     h = minority.withColumn("_h", portable_hash(f"smote{seed}", id_col))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from propel.operators import sampling
+from propel.operators import neighbours, sampling
 from propel.operators.sampling import NoMinorityRows
 
 
@@ -31,7 +31,7 @@ def test_nearest_neighbours_match_brute_force(spark, cell_size):
     x = rng.normal(size=(300, 3)).round(1)
     df = spark.createDataFrame([(int(i), *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double, c double")
     got = {}
-    for r in sampling.nearest_neighbours(df, "id", ["a", "b", "c"], k=5, cell_size=cell_size).collect():
+    for r in neighbours.nearest_neighbours(df, "id", ["a", "b", "c"], k=5, cell_rows=cell_size).collect():
         got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"]))
     for i in range(len(x)):
         d = ((x - x[i]) ** 2).sum(axis=1)
@@ -76,10 +76,26 @@ def test_nearest_neighbours_with_a_hot_group_of_copies(spark):
     ids = np.arange(len(x)) * 7 % 1009
     df = spark.createDataFrame([(int(i), *map(float, r)) for i, r in zip(ids, x)], "id long, a double, b double")
     got = {}
-    for r in sampling.nearest_neighbours(df, "id", ["a", "b"], k=5, cell_size=50).collect():
+    for r in neighbours.nearest_neighbours(df, "id", ["a", "b"], k=5, cell_rows=50).collect():
         got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"]))
     for j, i in enumerate(ids):
         d = ((x - x[j]) ** 2).sum(axis=1)
         d[j] = np.inf
         want = [int(ids[t]) for t in np.lexsort((ids, d))[:5]]
         assert [n for _, n in sorted(got[int(i)])] == want
+
+
+def test_nearest_neighbours_of_many_close_distinct_rows(spark):
+    """Most rows crowd within a millionth of each other, a few lie far away."""
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(size=(900, 2)) * 1e-6, rng.normal(size=(100, 2)) * 1e3])
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double")
+    tree, placed = neighbours._cells(df, ["a", "b"], 30)
+    assert max(r["count"] for r in placed.groupBy("_cell").count().collect()) <= 30
+    got = {}
+    for r in neighbours.nearest_neighbours(df, "id", ["a", "b"], k=3, cell_rows=30).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbour_id"]))
+    for i in range(len(x)):
+        d = ((x - x[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        assert [n for _, n in sorted(got[i])] == list(np.lexsort((np.arange(len(x)), d))[:3])
