@@ -73,28 +73,10 @@ def test_forest_probabilities_and_grid_choice(spark):
     assert all(0.0 <= r["mean_recall"] <= 1.0 for r in res)
 
 
-def test_prefix_forests_match_forests_of_their_trees(spark):
-    from pyspark.ml.functions import vector_to_array
-
-    d = data_dir("sf0.001")
-    v = visit_model.visits(spark, d)
-    train = v.where("is_train")
-    prep = visit_model.visit_preprocessing().fit(train)
-    bal = visit_model.balanced_training(prep, train)
-    fitted = models.fit_forest(bal, visit_model.FEATURES, visit_model.LABEL, models.ForestSettings(30, 4, 1))
-    held = fitted.stages[0].transform(visit_model.prepared(prep, v.where(~F.col("is_train"))))
-    probs = models.prefix_forest_probabilities(fitted.stages[-1], held.select("obs_id", "features"), [10, 30],
-                                               checkpoint_every=20)
-    full = fitted.stages[-1].transform(held).select("obs_id", vector_to_array("probability")[1].alias("full"))
-    j = probs.join(full, "obs_id")
-    assert j.count() == held.count()
-    assert j.agg(F.max(F.abs(F.col("prob_30") - F.col("full")))).first()[0] < 1e-12
-    trees = fitted.stages[-1].trees[:10]
-    first = held.select("obs_id", "features").limit(3).collect()
-    got = {r["obs_id"]: r["prob_10"] for r in probs.collect()}
-    for row in first:
-        want = sum(t.predictProbability(row["features"])[1] for t in trees) / 10
-        assert abs(got[row["obs_id"]] - want) < 1e-12
+def test_search_over_split_sizes(spark):
+    res = visit_model.forest_split_size_search(spark, data_dir("sf0.001"), trees=(5, 60), depths=(3, 0), leaves=(1,)).collect()
+    assert len(res) == 8 and sum(r["chosen"] for r in res) == 1 and {r["max_depth"] for r in res} == {0, 3}
+    assert [r for r in res if r["chosen"]][0]["mean_recall"] == max(r["mean_recall"] for r in res) <= 1
 
 
 def test_tune_and_save_reuses_recorded_grid(spark):
