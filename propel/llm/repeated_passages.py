@@ -2,13 +2,11 @@
 
 Texts are cut into units at line ends and sentence ends.  Units are compared
 without white space and letter case.  Of equal units anywhere in the corpus
-the earliest stays, by document id and place; later ones are marked, and a
-run of marked units with at least ``MIN_WORDS`` words is cut out.  Shorter
-runs stay, since single common sentences are no copied passage.
-
-A copied passage may begin and end inside sentences.  Around every repeated
-unit, as far as its neighbours reach, texts are therefore also compared by
-all stretches of ``MIN_WORDS`` words, and stretches seen earlier are cut too.
+the earliest stays, by document id and place.  Later ones are joined into
+runs, and each run is followed word by word into the sentences before and
+after it, as far as they agree with its earlier copy: a copied passage may
+begin and end inside sentences.  What has at least ``MIN_WORDS`` words then is
+cut out.  Shorter runs stay, since a single common sentence is no copied passage.
 """
 
 from __future__ import annotations
@@ -70,58 +68,86 @@ def unit_hashes(text: Column) -> Column:
     return hashed(text)
 
 
-def stretches(text: Column, repeated: Column, min_words: int) -> Column:
-    """Place and hash of every stretch of ``min_words`` words within the ``repeated`` units and those next to them."""
-    kind = pa.struct([("word", pa.int32()), ("stretch", pa.int64())])
+def passages(repeated: Column) -> Column:
+    """Runs of neighbouring repeated units, and the units that stand before and after their earlier copies.
 
-    @F.arrow_udf("array<struct<word: int, stretch: long>>")
-    def hashed(column: pa.Array, numbers: pa.Array) -> pa.Array:
-        parts, at = [], 0
-        for part in textops.chunks(column):
-            text, own = textops.unpack(part), numbers.slice(at, len(part))
-            at += len(part)
-            units = cut(text)
-            sizes = pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False)
-            chosen = np.repeat(units.unit_at[:-1], sizes) + own.flatten().to_numpy(zero_copy_only=False)
-            row = np.repeat(np.arange(len(part)), np.diff(units.unit_at))
-            near = np.zeros(len(row), bool)
-            for step in (-1, 0, 1):
-                beside = np.clip(chosen + step, 0, len(row) - 1)
-                near[beside[row[beside] == row[chosen]]] = True
-            starts, ends = textops.words(text.points, text.point_at)
-            row, inside = np.repeat(row, units.words), np.append(0, np.cumsum(np.repeat(near, units.words)))
-            first = np.arange(max(0, len(starts) - min_words + 1))
-            last = first + min_words - 1
-            first = first[(inside[last + 1] - inside[first] == min_words) & (row[first] == row[last])]
-            words = textops.RunHasher(textops.lower_case()[text.points])(starts, ends)
-            stretch = np.zeros(len(first), np.uint64)
-            for i in range(min_words):
-                stretch = stretch * np.uint64(0x2545F4914F6CDD1D) + words[first + i]
-            values = pa.StructArray.from_arrays([
-                pa.array(first - np.searchsorted(row, row[first]), pa.int32()),
-                pa.array(textops.mix(stretch).view(np.int64))], fields=list(kind))
-            offsets = np.searchsorted(row[first], np.arange(len(part) + 1))
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(kind))
-
-    return hashed(text, repeated)
-
-
-def _without(text: str, marked: list[int], copied: list[int], min_words: int) -> tuple[str, list[dict]]:
-    """``text`` without its long runs of marked units and its copied stretches of words, and where those were."""
-    unpacked = textops.unpack(pa.array([text]))
-    units = cut(unpacked)
-    flags = np.zeros(len(units.starts) + 2, bool)
-    flags[np.asarray(marked, np.int64) + 1] = True
-    first, past = np.flatnonzero(flags[1:] & ~flags[:-1]), np.flatnonzero(flags[:-1] & ~flags[1:])
-    words = np.append(0, np.cumsum(units.words))
-    long = words[past] - words[first] >= min_words
-    begins = np.append(words[first[long]], np.asarray(copied, np.int64))
-    ends = np.append(words[past[long]], np.asarray(copied, np.int64) + min_words)
-    n = words[-1] + 1
-    gone = np.cumsum(np.bincount(begins, minlength=n) - np.bincount(ends, minlength=n)) > 0
+    ``repeated`` lists a document's repeated units with how often each occurs
+    and where it stands first.  At either end the rarest of up to three units
+    tells the earlier copy, since a common sentence may stand first elsewhere.
+    """
+    source = pa.struct([("id", pa.int64()), ("row_key", pa.int64())])
+    side = pa.struct([("source", source), ("place", pa.int32())])
+    kind = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("before", side), ("after", side)])
+    document = "struct<source: struct<id: long, row_key: long>, place: int>"
+
+    @F.arrow_udf(f"array<struct<first: int, last: int, before: {document}, after: {document}>>")
+    def joined(column: pa.Array) -> pa.Array:
+        units, sizes = column.flatten(), pc.list_value_length(column).to_numpy()
+        row, place, n = np.repeat(np.arange(len(column)), sizes), units.field("place").to_numpy(), units.field("n").to_numpy()
+        order = np.lexsort((place, row))
+        row, place, n = row[order], place[order], n[order]
+        first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))
+        last = np.append(first[1:], len(row))[:len(first)] - 1
+        run, number = np.repeat(np.arange(len(first)), last - first + 1), np.arange(len(row))
+
+        def beside(near: np.ndarray, end: np.ndarray, step: int) -> pa.StructArray:
+            rarest = np.lexsort((n, ~near, run))[first]
+            earliest = units.field("earliest").take(pa.array(order[rarest]))
+            at = earliest.field("place").to_numpy() + place[end] - place[rarest] + step
+            return pa.StructArray.from_arrays([earliest.field("document").cast(source), pa.array(at, pa.int32())], fields=list(side))
+
+        runs = pa.StructArray.from_arrays([
+            pa.array(place[first], pa.int32()), pa.array(place[last], pa.int32()),
+            beside(number - first[run] < 3, first, -1), beside(last[run] - number < 3, last, 1)], fields=list(kind))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(len(column) + 1)), pa.int32()), runs)
+
+    return joined(repeated)
+
+
+class Words:
+    """The words of one text as hashes, and the first word of every unit."""
+
+    def __init__(self, text: str) -> None:
+        unpacked = textops.unpack(pa.array([text]))
+        self.starts, ends = textops.words(unpacked.points, unpacked.point_at)
+        self.hashes = textops.RunHasher(textops.lower_case()[unpacked.points])(self.starts, ends).view(np.int64)
+        self.unit_at = np.append(0, np.cumsum(cut(unpacked).words))
+
+
+def unit_words(text: Column, places: Column) -> Column:
+    """The words of the units at ``places``; places outside the text are left out."""
+    @F.arrow_udf("array<struct<place: int, words: array<long>>>")
+    def found(column: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, numbers in zip(column, wanted):
+            own = Words(text.as_py())
+            rows.append([{"place": i, "words": own.hashes[own.unit_at[i]:own.unit_at[i + 1]]}
+                         for i in numbers.as_py() if 0 <= i < len(own.unit_at) - 1])
+        return pa.array(rows, pa.list_(pa.struct([("place", pa.int32()), ("words", pa.list_(pa.int64()))])))
+
+    return found(text, places)
+
+
+def _alike(own: np.ndarray, other: np.ndarray) -> int:
+    """How many leading words agree."""
+    size = min(len(own), len(other))
+    differ = np.flatnonzero(own[:size] != other[:size])
+    return int(differ[0]) if len(differ) else size
+
+
+def _without(text: str, runs: list[dict], beside: list[dict], min_words: int) -> tuple[str, list[dict]]:
+    """``text`` without its long repeated passages, and where those were."""
+    own = Words(text)
+    near = {(x["first"], x["after"]): np.array(x["words"], np.int64) for x in beside}
+    gone = np.zeros(len(own.starts) + 1, bool)
+    for run in runs:
+        begin, end = own.unit_at[run["first"]], own.unit_at[run["last"] + 1]
+        before, after = (near.get((run["first"], x), np.zeros(0, np.int64)) for x in (False, True))
+        begin -= _alike(own.hashes[:begin][::-1], before[::-1])
+        end += _alike(own.hashes[end:], after)
+        gone[begin:end] |= end - begin >= min_words
     edges = np.flatnonzero(np.diff(gone, prepend=False))
-    starts = np.append(textops.words(unpacked.points, unpacked.point_at)[0], len(text))
+    starts = np.append(own.starts, len(text))
     parts, spans, at = [], [], 0
     for start, end in starts[edges].reshape(-1, 2).tolist():
         spans.append({"start": start, "end": end})
@@ -130,19 +156,19 @@ def _without(text: str, marked: list[int], copied: list[int], min_words: int) ->
     return "".join([*parts, text[at:]]), spans
 
 
-def removed(text: Column, marked: Column, copied: Column, min_words: int) -> Column:
+def removed(text: Column, runs: Column, beside: Column, min_words: int) -> Column:
     """``struct<text, removed>``: what is left, and the code-point spans cut from the original text."""
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
-    def cleaned(column: pa.Array, units: pa.Array, words: pa.Array) -> pa.Array:
+    def cleaned(column: pa.Array, *marks: pa.Array) -> pa.Array:
         rows = []
-        for value, *numbers in zip(column, units, words):
-            text, (marked, copied) = value.as_py(), [x.as_py() or [] for x in numbers]
-            left, spans = _without(text, marked, copied, min_words) if text and (marked or copied) else (text, [])
+        for value, *found in zip(column, *marks):
+            text, (runs, beside) = value.as_py(), [x.as_py() or [] for x in found]
+            left, spans = _without(text, runs, beside, min_words) if runs else (text, [])
             rows.append({"text": left, "removed": spans})
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
 
-    return cleaned(text, marked, copied)
+    return cleaned(text, runs, beside)
 
 
 def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -152,24 +178,27 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Rows with the same id and text are treated alike, so one does not count
     as an earlier copy of the other.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    document = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "row_key").alias("document")
-    units = texts.select("row_key", document, F.posexplode(unit_hashes(F.col("text"))).alias("place", "unit"))
+    document = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64("doc_id", "text").alias("row_key"))
+    texts = docs.select("doc_id", "text", document.alias("document"))
+    units = texts.select("document", F.posexplode(unit_hashes(F.col("text"))).alias("place", "unit"))
     earliest = units.groupBy("unit").agg(F.min(F.struct("document", "place")).alias("earliest"), F.count("*").alias("n"))
-    repeated = units.join(earliest.where("n > 1").drop("n"), "unit")
-    later = F.expr("struct(document, place) != earliest")
-    marked = tables.saved(repeated.groupBy("row_key").agg(
-        F.collect_set("place").alias("repeated"), F.collect_set(F.when(later, F.col("place"))).alias("marked")), "repeated-units")
-
-    words = texts.join(marked, "row_key").select("row_key", document, F.inline(
-        stretches(F.col("text"), F.col("repeated"), min_words)))
-    first = words.groupBy("stretch").agg(F.min(F.struct("document", "word")).alias("first"), F.count("*").alias("n"))
-    # A stretch that overlaps its own first place is no copy of it.
-    copied = words.join(first.where("n > 1").drop("n"), "stretch").where(
-        (F.col("document") != F.col("first.document")) | (F.col("word") >= F.col("first.word") + min_words)).groupBy(
-        "row_key").agg(F.collect_set("word").alias("copied"))
-    joined = texts.join(marked.drop("repeated"), "row_key", "left").join(copied, "row_key", "left")
-    return joined.select("doc_id", removed(F.col("text"), F.col("marked"), F.col("copied"), min_words).alias("clean")).select(
+    later = units.join(earliest.where("n > 1"), "unit").where("struct(document, place) != earliest")
+    # Rows with the same id and text list their units twice.
+    runs = tables.saved(later.groupBy("document").agg(F.collect_set(F.struct("place", "n", "earliest")).alias("repeated"))
+                        .select("document", passages(F.col("repeated")).alias("runs")), "repeated-runs")
+
+    # The units beside a passage's earlier place show how far it reaches into the sentences around it.
+    beside = runs.select("document", F.inline("runs")).select("document", "first", F.explode(F.array(*[
+        F.struct(F.lit(side == "after").alias("after"), f"{side}.*") for side in ("before", "after")])).alias("side")).select(
+        "document", "first", "side.*")
+    asked = beside.groupBy("source").agg(F.collect_set("place").alias("places"))
+    sources = texts.withColumnRenamed("document", "source").join(asked, "source")
+    words = sources.select("source", F.inline(unit_words(F.col("text"), F.col("places")))).dropDuplicates(["source", "place"])
+    found = beside.join(words, ["source", "place"]).groupBy("document").agg(
+        F.collect_list(F.struct("first", "after", "words")).alias("beside"))
+    marked = tables.saved(runs.join(found, "document", "left"), "repeated-passages")
+    return texts.join(marked, "document", "left").select(
+        "doc_id", removed(F.col("text"), F.col("runs"), F.col("beside"), min_words).alias("clean")).select(
         "doc_id", "clean.text", "clean.removed")
 
 

@@ -39,6 +39,28 @@ def test_a_passage_that_begins_and_ends_inside_sentences(spark):
     assert got[2].text == rows[1][1].replace(f"{copied} ", "")
 
 
+def test_equals_a_search_for_every_stretch_of_words(spark):
+    """Later documents copy 40 to 120 words, cut anywhere, from earlier ones into their own text."""
+    rng = random.Random(12)
+    rows = [" ".join(sentence(rng, rng.randrange(3, 13)) for _ in range(60)) for _ in range(12)]
+    for _ in range(40):
+        text = []
+        for _ in range(3):
+            source = rng.choice(rows[:12]).split()
+            start, size = rng.randrange(len(source) - 130), rng.randrange(40, 120)
+            text += [*(sentence(rng, 8) for _ in range(2)), sentence(rng, 5)[:-1], *source[start:start + size]]
+        rows.append(f"{" ".join(text)} {sentence(rng, 2)}")
+    seen, want = set(), []
+    for text in rows:
+        words = text.split()
+        keys = [tuple(w.lower() for w in words[i:i + 25]) for i in range(len(words) - 24)]
+        gone = {i + j for i, key in enumerate(keys) if key in seen for j in range(25)}
+        seen.update(keys)
+        want.append([w for i, w in enumerate(words) if i not in gone])
+    got = repeated_passages.deduplicate(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert [r.text.split() for r in sorted(got)] == want
+
+
 def test_texts_without_an_id_that_begin_alike(spark):
     rng = random.Random(10)
     header, own = sentence(rng, 40), [sentence(rng, 30) for _ in range(2)]
