@@ -181,8 +181,10 @@ def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     document = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.xxhash64("doc_id", "text").alias("row_key"))
     texts = docs.select("doc_id", "text", document.alias("document"))
     units = texts.select("document", F.posexplode(unit_hashes(F.col("text"))).alias("place", "unit"))
-    earliest = units.groupBy("unit").agg(F.min(F.struct("document", "place")).alias("earliest"), F.count("*").alias("n"))
-    later = units.join(earliest.where("n > 1"), "unit").where("struct(document, place) != earliest")
+    # Saved, so that the join deals out both sides anew and can split a very common unit.
+    earliest = tables.saved(units.groupBy("unit").agg(
+        F.min(F.struct("document", "place")).alias("earliest"), F.count("*").alias("n")).where("n > 1"), "repeated-units")
+    later = units.join(earliest, "unit").where("struct(document, place) != earliest")
     # Rows with the same id and text list their units twice.
     runs = tables.saved(later.groupBy("document").agg(F.collect_set(F.struct("place", "n", "earliest")).alias("repeated"))
                         .select("document", passages(F.col("repeated")).alias("runs")), "repeated-runs")
