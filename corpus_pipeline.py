@@ -38,8 +38,16 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Encode every document; ids come with each token's byte offset, from which the text can be decoded."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(tables.rank_path()), keep=("doc_id", "source"))
+    """Encode every document; ids come with each token's byte offset, from which the text can be decoded.
+
+    ``docs`` are read from the files that the mixing stage wrote in training
+    order.  Spark may read files in any order, so each document's place in
+    them becomes its ``position``, by which the result is sorted.
+    """
+    name = F.col("_metadata.file_name")
+    number = [F.regexp_extract(name, pattern, 1).try_cast("int").alias(part) for part, pattern in (("part", r"part-(\d+)"), ("file", r"-c(\d+)"))]
+    placed = docs.select("doc_id", "source", "text", F.struct(*number, F.col("_metadata.row_index").alias("row")).alias("position"))
+    return byte_bpe.encode(placed.orderBy("position"), byte_bpe.read_ranks(tables.rank_path()), keep=("doc_id", "source", "position"))
 
 
 STAGES = [

@@ -24,7 +24,7 @@ def unit_hash(seed, *cols) -> Column:
 
 # Accepted price text after trimming blanks and removing thousands commas:
 # digits with an optional decimal point and at most two decimals.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def parse_price(col) -> Column:

@@ -58,7 +58,9 @@ def running_totals(distinct_values: DataFrame, group_cols: Sequence[str], value_
                                *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
                                  for c in sum_cols])
     inside = Window.partitionBy(*group_cols, "_slice").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = sliced.join(offsets, [*group_cols, "_slice"], "inner")
+    # Null-safe, so that a group without a name keeps its rows.
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in group_cols] + [F.col("a._slice") == F.col("b._slice")]
+    out = sliced.alias("a").join(offsets.alias("b"), same).select("a.*", *[f"b._o_{c}" for c in sum_cols])
     return out.select(*distinct_values.columns,
                       *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(f"{c}_below")
                         for c in sum_cols])

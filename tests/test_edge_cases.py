@@ -255,3 +255,17 @@ def test_parameterized_sql_matches_dataframe_jobs(spark):
     for sql_df, df in ((sql_api.monthly_target_sql(spark, d, "2024-06-01"), training_data.monthly_target(spark, d)),
                        (sql_api.upgrade_cohort_sql(spark, d, "2024-06-01"), training_data.upgrade_cohort(spark, d))):
         assert sorted(map(tuple, sql_df.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_price_text_ends_with_the_price(spark):
+    from propel.functions.columns import parse_price
+
+    texts = ["12", "12\n", " 1,299.00 ", "12\n\n", "", "N/A"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, price string")
+    assert [r.p for r in rows.orderBy("i").select(parse_price("price").alias("p")).collect()] == [12.0, None, 1299.0, None, None, None]
+
+
+def test_running_totals_keep_groups_without_a_name(spark):
+    rows = spark.createDataFrame([(None, 1.0, 2), (None, 2.0, 3), ("a", 1.0, 5)], "g string, v double, n long")
+    got = ranking.running_totals(rows, ["g"], "v", ["n"]).collect()
+    assert sorted((str(r.g), r.v, r.n_below) for r in got) == [("None", 1.0, 0), ("None", 2.0, 2), ("a", 1.0, 0)]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 from propel.operators import models
 from propel.plans import formula_reports, training_data
@@ -13,7 +14,10 @@ from tests.conftest import data_dir
 def changed_copy(spark, tmp_path, **changes):
     """The smallest sample with some tables replaced."""
     folder = tmp_path / "changed"
-    shutil.copytree(data_dir("sf0.001"), folder, ignore=lambda _, names: [n for n in names if n[:-8] in changes])
+    folder.mkdir()
+    for path in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if path.stem not in changes:
+            shutil.copyfile(path, folder / path.name)
     for name, change in changes.items():
         change(spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
