@@ -7,16 +7,17 @@ scoring job needs and scoring rows never change a fitted value.
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLWritable)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import join_path, scratch_path
 from .ranking import values_at_ranks
 
 # Fixed left-closed bins of the two count features.
@@ -121,45 +122,61 @@ class MissingCategoryFiller(Transformer, HasInputCols, DefaultParamsReadable, De
 
 
 class _RateParams(HasInputCols, HasOutputCols, HasLabelCol):
-    rates = Param(Params._dummy(), "rates", "JSON: column -> {category: rate}",
-                  typeConverter=TypeConverters.toString)
     defaultRate = Param(Params._dummy(), "defaultRate", "rate for categories unseen in training",
                         typeConverter=TypeConverters.toFloat)
 
 
-class TargetRateModel(Model, _RateParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Replace each category by its training positive rate; unseen ones get the overall rate."""
+class _RateModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.rates.write.parquet(join_path(path, "rates"))
 
-    def __init__(self, inputCols=None, outputCols=None, rates=None, defaultRate=None):
+
+class _RateModelReader(DefaultParamsReader):
+    def load(self, path: str) -> TargetRateModel:
+        model = super().load(path)
+        model.rates = self.sparkSession.read.parquet(join_path(path, "rates"))
+        return model
+
+
+class TargetRateModel(Model, _RateParams, MLReadable, MLWritable):
+    """Replace each category by its training positive rate; unseen ones get the overall rate.
+
+    The rates are a table (``column_name, category, rate``) that is joined,
+    so a column may have any number of categories.  Spark broadcasts small tables.
+    """
+
+    def __init__(self, inputCols=None, outputCols=None, rates: DataFrame | None = None, defaultRate=None):
         super().__init__()
-        kwargs = {k: v for k, v in dict(inputCols=inputCols, outputCols=outputCols, rates=rates,
-                                        defaultRate=defaultRate).items() if v is not None}
-        self._set(**kwargs)
+        self.rates = rates
+        self._set(**{k: v for k, v in dict(inputCols=inputCols, outputCols=outputCols, defaultRate=defaultRate).items() if v is not None})
 
-    def rate_table(self) -> dict[str, dict[str, float]]:
-        return json.loads(self.getOrDefault("rates"))
+    def write(self) -> _RateModelWriter:
+        return _RateModelWriter(self)
+
+    @classmethod
+    def read(cls) -> _RateModelReader:
+        return _RateModelReader(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        table = self.rate_table()
         default = F.lit(float(self.getOrDefault("defaultRate")))
-        out = {}
-        for src, dst in zip(self.getOrDefault("inputCols"), self.getOrDefault("outputCols")):
-            mapping = table.get(src, {})
-            if mapping:
-                lookup = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(float(v)))])
-                out[dst] = F.coalesce(F.element_at(lookup, F.col(src)), default)
-            else:
-                out[dst] = default
-        return df.withColumns(out)
+        # Inputs are kept aside, since an output may replace another column's input.
+        inputs = self.getOrDefault("inputCols")
+        df = df.withColumns({f"_in{i}": F.col(c).cast("string") for i, c in enumerate(inputs)})
+        for i, (src, dst) in enumerate(zip(inputs, self.getOrDefault("outputCols"))):
+            known = self.rates.where(F.col("column_name") == src).select(F.col("category").alias("_category"), F.col("rate").alias("_rate"))
+            df = df.join(known, F.col(f"_in{i}") == F.col("_category"), "left").withColumn(
+                dst, F.coalesce("_rate", default)).drop("_category", "_rate", f"_in{i}")
+        return df
 
 
 class TargetRateEncoder(Estimator, _RateParams, DefaultParamsReadable, DefaultParamsWritable):
     """Unsmoothed target (positive-rate) encoding of categorical columns.
 
     One aggregate over the unpivoted categories learns every column's rates.
-    The learnt table has one entry per category, so it is bounded by the
-    columns' cardinality, not by the number of rows.  NULL categories should
-    be filled first (``MissingCategoryFiller``); a NULL is treated as unseen.
+    They are written to the scratch folder and never gathered on the driver.
+    NULL categories should be filled first (``MissingCategoryFiller``); a
+    NULL is treated as unseen.
     """
 
     def __init__(self, inputCols=None, outputCols=None, labelCol="label"):
@@ -170,18 +187,16 @@ class TargetRateEncoder(Estimator, _RateParams, DefaultParamsReadable, DefaultPa
             self._set(outputCols=outputCols or inputCols)
 
     def _fit(self, df: DataFrame) -> TargetRateModel:
-        cols = self.getOrDefault("inputCols")
+        cols, spark = self.getOrDefault("inputCols"), df.sparkSession
         label = F.col(self.getOrDefault("labelCol")).cast("double")
         stacked = df.select(label.alias("_y"), F.explode(F.array(*[
-            F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cols])).alias("_kv"))
-        rates = (stacked.where(F.col("_kv.v").isNotNull())
-                 .groupBy("_kv.k", "_kv.v").agg(F.avg("_y").alias("rate")).collect())
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("category")) for c in cols])).alias("_kv"))
+        path = scratch_path(spark, "category-rates")
+        (stacked.where(F.col("_kv.category").isNotNull()).groupBy("_kv.column_name", "_kv.category")
+         .agg(F.avg("_y").alias("rate")).write.parquet(path))
         overall = df.agg(F.avg(label)).first()[0]
-        table: dict[str, dict[str, float]] = {c: {} for c in cols}
-        for r in rates:
-            table[r["k"]][r["v"]] = float(r["rate"])
         return TargetRateModel(inputCols=cols, outputCols=self.getOrDefault("outputCols"),
-                               rates=json.dumps(table), defaultRate=float(overall or 0.0))
+                               rates=spark.read.parquet(path), defaultRate=float(overall or 0.0))
 
 
 def category_rates(df: DataFrame, cols, label_col: str) -> DataFrame:

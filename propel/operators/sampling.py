@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import portable_hash, unit_hash
+from ..session import ensure_checkpoint_dir
 from . import neighbours
 from .ranking import running_totals
 
@@ -81,7 +82,9 @@ def smote(train: DataFrame, label_col: str, id_col: str, feature_cols: Sequence[
     needed = n - p
     if needed <= 0:
         return base
-    minority = base.where(F.col(label_col) == minority_label)
+    # The minority feeds the search, the turn order and the partners; it is prepared once.
+    ensure_checkpoint_dir(train.sparkSession)
+    minority = base.where(F.col(label_col) == minority_label).checkpoint()
     searched = neighbours.distinct_enough(minority, id_col, feats, k).where(F.col("_place") <= k + 1)
     knn = neighbours.search(searched, id_col, feats, k)
     nn_lists = knn.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("_nn"))

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from propel.operators import cohorts, features, metrics, ranking
 from propel.operators.preprocess import (EmptyColumnError, MaxFillImputer, MedianImputer, MissingCategoryFiller,
@@ -203,6 +204,17 @@ def test_target_rate_encoding_unseen_gets_overall_rate(spark):
     assert [r["c"] for r in model.transform(test).collect()] == [0.5, 1.0, 0.0, 0.5]
 
 
+def test_rates_of_a_million_categories_are_saved_and_joined(spark, tmp_path):
+    from propel.operators.preprocess import TargetRateModel
+
+    rows = spark.range(1_000_000).select(F.col("id"), F.concat(F.lit("c"), "id").alias("a"), (F.col("id") % 4).cast("string").alias("b"),
+                                         (F.col("id") % 4 == 0).cast("int").alias("y"))
+    TargetRateEncoder(inputCols=["a", "b"], outputCols=["b", "rate"], labelCol="y").fit(rows).save(str(tmp_path / "m"))
+    scored = TargetRateModel.load(str(tmp_path / "m")).transform(rows)
+    assert scored.columns == ["id", "a", "b", "y", "rate"]
+    assert scored.agg(F.count("*"), F.count_if((F.col("b") != F.col("y")) | (F.col("rate") != F.col("y")))).first() == (1_000_000, 0)
+
+
 def test_threshold_tie_counts_as_buyer(spark):
     from propel.functions.columns import threshold_class
 
