@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from .. import ACCOUNT_KEYS
 from ..functions.dates import ReportWindow, month_starts
 from ..operators import cohorts, features
-from ..session import join_path, output_root
+from ..session import join_path, output_root, scratch_path
 from ..sources import files
-from ..sources.sinks import empty_partitions, write_parquet, write_partitions
+from ..sources.sinks import replace_months, write_parquet
 from ..sources.tables import read_table
 
 KEYS = list(ACCOUNT_KEYS)
@@ -108,8 +108,7 @@ def model_features(purchases: DataFrame, accounts: DataFrame, snapshot: DataFram
     """Training set plus area code and recency/frequency features."""
     train = training_set(purchases, accounts, snapshot, month)
     area = features.area_code(train, accounts)
-    # The cohort has the training table's keys and is cheap to derive, so it
-    # drives the size-checked pre-filter of purchase lines.
+    # The cohort has the training table's keys and is cheap to derive.
     recency = features.recency_frequency_features(cohorts.upgrade_cohort(purchases, accounts, month),
                                                   purchases, month)
     return (train.join(area, KEYS, "left").join(recency, KEYS, "left")
@@ -173,10 +172,10 @@ def backfill_training_sets(spark: SparkSession, source_dir: str, first=dt.date(2
     done = {m: join_path(root, f"rpt_mth={m.isoformat()}", "_DONE") for m in months}
     pending = [m for m in months if not (resume and files.read_text(spark, done[m]) == stamp)]
     if pending:
-        table = training_sets(purchases, accounts, snapshot, pending)
-        # A month without rows is not written, so its earlier rows go first.
-        empty_partitions(spark, root, "rpt_mth", pending, table.schema)
-        write_partitions(table, root, ["rpt_mth"])
+        # Computed in full before any published month changes.
+        fresh = scratch_path(spark, "training-sets")
+        training_sets(purchases, accounts, snapshot, pending).write.parquet(fresh)
+        replace_months(spark.read.parquet(fresh), root, pending)
         for m in pending:
             files.write_text(spark, done[m], stamp)
     return (spark.read.parquet(root)

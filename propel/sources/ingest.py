@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from .. import ACCOUNT_KEYS
 from ..functions.columns import parse_price
 from ..session import join_path, output_root, scratch_path
-from .sinks import empty_partitions, replace_table, write_partitions
+from .sinks import replace_months, replace_table, write_partitions
 from .tables import read_table
 
 KEYS = list(ACCOUNT_KEYS)
@@ -130,8 +130,7 @@ def _publish_checked(source: DataFrame, tagged: DataFrame, root: str, name: str,
     failed, passed = checked.where(F.col("reason").isNotNull()), checked.where(F.col("reason").isNull()).drop("reason")
     for rows, table in ((failed, f"{name}_quarantine"), (passed.distinct() if distinct else passed, f"{name}_clean")):
         target = join_path(root, table)
-        empty_partitions(spark, target, "rpt_mth", months, rows.schema)
-        write_partitions(rows, target, ["rpt_mth"])
+        replace_months(rows, target, months)
     return _read_partitions(spark, join_path(root, f"{name}_clean"), ["rpt_mth"], [(m,) for m in months], source.schema)
 
 

@@ -96,6 +96,17 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     return path
 
 
+def replace_months(rows: DataFrame, path: str, months: Sequence) -> None:
+    """Replace ``months`` (column ``rpt_mth``) of a partitioned table by stored ``rows``.
+
+    New rows are written first.  Only then are months emptied that have none
+    left, so a write that fails takes no published month away.
+    """
+    write_partitions(rows, path, ["rpt_mth"])
+    written = {r[0] for r in rows.select("rpt_mth").distinct().collect()}
+    empty_partitions(rows.sparkSession, path, "rpt_mth", [m for m in months if m not in written], rows.schema)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> None:
     writer = df.write.mode("append").format(fmt)

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from propel.operators import models
+from propel.operators import metrics, models
 from propel.plans import modelling, scoring_data, visit_model
 from propel.sources import sinks
 from tests.conftest import data_dir
@@ -73,6 +73,14 @@ def test_forest_probabilities_and_grid_choice(spark):
     assert all(0.0 <= r["mean_recall"] <= 1.0 for r in res)
 
 
+def test_the_forest_repeats_and_ranks_unseen_buyers_first(spark):
+    settings = models.ForestSettings(40, 6, 1)
+    first, again = (sorted(map(tuple, visit_model.random_forest_fit(spark, data_dir("sf0.001"), settings).collect())) for _ in range(2))
+    assert first == again and all(0 <= r[2] <= 1 and r[3] == (r[2] >= 0.5) for r in first)
+    scored = visit_model.random_forest_fit(spark, data_dir("sf0.1"), settings).withColumn("_k", F.lit(1)).cache()
+    assert scored.count() >= 1000 and metrics.auc(scored, "flag", "prob", ["_k"]).first()["auc"] >= 0.6
+
+
 def test_search_over_split_sizes(spark):
     res = visit_model.forest_split_size_search(spark, data_dir("sf0.001"), trees=(5, 60), depths=(3, 0), leaves=(1,)).collect()
     assert len(res) == 8 and sum(r["chosen"] for r in res) == 1 and {r["max_depth"] for r in res} == {0, 3}

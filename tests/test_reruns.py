@@ -4,9 +4,11 @@ import datetime as dt
 import shutil
 from pathlib import Path
 
+import pytest
+
 from propel.operators import models
 from propel.plans import formula_reports, training_data
-from propel.sources import ingest
+from propel.sources import ingest, sinks
 from pyspark.sql import functions as F
 from tests.conftest import data_dir
 
@@ -73,3 +75,16 @@ def test_forest_rows_lie_the_same_on_any_cluster(spark):
 def test_auc_of_no_rows_is_one_row(spark, tmp_path):
     source = changed_copy(spark, tmp_path, purchases=lambda p: p.limit(0), accounts=lambda a: a.limit(0))
     assert [tuple(r) for r in formula_reports.roc_auc(spark, source).collect()] == [(None, None, 0, 0)]
+
+
+def test_a_failed_write_takes_no_published_month_away(spark, tmp_path):
+    path = str(tmp_path / "table")
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    old = spark.createDataFrame([(i, m) for i, m in enumerate(months)], "x long, rpt_mth date")
+    sinks.replace_months(old, path, months)
+    stop = F.when(F.col("x") == 1, F.raise_error(F.lit("stopped"))).otherwise(F.lit(7)).cast("long")
+    with pytest.raises(Exception, match="stopped"):
+        sinks.replace_months(old.withColumn("x", stop), path, months)
+    assert rows(spark.read.schema(old.schema).parquet(path)) == rows(old)
+    sinks.replace_months(old.where("x = 1"), path, months)
+    assert rows(spark.read.schema(old.schema).parquet(path)) == rows(old.where("x = 1"))
