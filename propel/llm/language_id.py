@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import tables, textops
@@ -40,24 +40,26 @@ def _hashes(terms: list[str]) -> np.ndarray:
 
 
 def _table(counts: DataFrame, languages: list[str], entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log frequencies of the ``entries`` most frequent terms."""
-    per_term = counts.groupBy("term").agg(
-        F.sum("n").alias("total"),
-        *[F.sum(F.when(F.col("lang") == language, F.col("n")).otherwise(0)).alias(f"n{i}")
-          for i, language in enumerate(languages)])
-    top = per_term.orderBy(F.desc("total"), "term").limit(entries).toArrow()
+    """Log frequencies of the terms that are among the ``entries`` most frequent of any language."""
+    counted = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+    frequent = counted.withColumn("place", place).where(F.col("place") <= entries).select("term").distinct()
+    top = counted.join(frequent, "term", "left_semi").groupBy("term").agg(*[
+        F.sum(F.when(F.col("lang") == language, F.col("n")).otherwise(0)).alias(f"n{i}")
+        for i, language in enumerate(languages)]).toArrow()
     n = np.array([top[f"n{i}"].to_numpy() for i in range(len(languages))], np.float64).reshape(len(languages), -1).T
     scores = np.log((n + SMOOTHING) / (n + SMOOTHING).sum(axis=0))
     keys, at = np.unique(_hashes(top["term"].to_pylist()), return_index=True)
     return keys, scores[at].astype(np.float32)
 
 
-def train(labelled: DataFrame, max_documents: int = 4000, max_words: int = 100_000, max_grams: int = 100_000) -> Model:
+def train(labelled: DataFrame, max_documents: int = 4000, max_words: int = 30_000, max_grams: int = 30_000) -> Model:
     """Fit on ``doc_id, text, lang`` rows; rows without a text or a language are ignored.
 
     At most about ``max_documents`` of each language, picked by a hash of the
-    id, are used, so a rare language keeps all of its own.  The tables hold at
-    most ``max_words`` and ``max_grams`` entries.
+    id, are used, so a rare language keeps all of its own.  Likewise each
+    language fills the tables with its own ``max_words`` most frequent words
+    and ``max_grams`` most frequent n-grams, however large the others are.
     """
     labelled = labelled.where("text is not null and lang is not null")
     by_language = labelled.groupBy("lang").count().collect()
