@@ -2,10 +2,11 @@
 
 Every archive starts with a skippable Zstandard frame that holds a dictionary
 trained on the archive's first records; every record after it is a frame of
-its own.  Archives are written by Spark's text writer, so they are committed
-like any other output and need nothing but a path that Spark can write.  The
-writer puts a separator after each value; here that is an empty skippable
-frame, which decoders pass over.
+its own.  An archive is closed once it reaches a fixed size, so each one can
+be read back as a single value.  Archives are written by Spark's text writer,
+one per file, so they are committed like any other output and need nothing but
+a path that Spark can write.  The writer puts a separator after each value;
+here that is an empty skippable frame, which decoders pass over.
 
 Pages with equal payloads are stored once: the page with the smallest id is
 the response, the others are revisit records that refer to it.
@@ -30,6 +31,8 @@ MIN_SHARED_BYTES = 100
 DICTIONARY_BYTES = 32 << 10
 # Records of an archive that its dictionary is trained on, at most.
 SAMPLE_BYTES = 2 << 20
+# An archive takes no further record once its frames have this size.
+ARCHIVE_BYTES = 32 << 20
 LEVEL = 3
 DICTIONARY_MAGIC = 0x184D2A5D
 # An empty skippable frame: magic number 0x184D2A50 and length 0.
@@ -55,28 +58,33 @@ def build_record(page: dict, captured: str) -> bytes:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def compress(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive, the dictionary's first; too few records for a dictionary go without."""
+def compress(records: Iterator[bytes], archive_bytes: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """Whole archives, each with its dictionary's frame first; too few records for a dictionary go without."""
+    while first := _first_records(records):
+        try:
+            dictionary = zstandard.train_dictionary(
+                DICTIONARY_BYTES, [r[:SAMPLE_BYTES // 16] for r in first], k=256, d=8)
+            packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
+            content = dictionary.as_bytes()
+            archive = bytearray(struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content)
+        except zstandard.ZstdError:
+            packer = zstandard.ZstdCompressor(level=LEVEL)
+            archive = bytearray()
+        for record in first:
+            archive += packer.compress(record)
+        first.clear()
+        while len(archive) < archive_bytes and (record := next(records, None)) is not None:
+            archive += packer.compress(record)
+        yield bytes(archive)
+
+
+def _first_records(records: Iterator[bytes]) -> list[bytes]:
+    """The next records, up to the size that a dictionary is trained on."""
     first, size = [], 0
-    for record in records:
+    while size < SAMPLE_BYTES and (record := next(records, None)) is not None:
         first.append(record)
         size += len(record)
-        if size >= SAMPLE_BYTES:
-            break
-    if not first:
-        return
-    try:
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:SAMPLE_BYTES // 16] for r in first], k=256, d=8)
-        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
-        content = dictionary.as_bytes()
-        yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
-    except zstandard.ZstdError:
-        packer = zstandard.ZstdCompressor(level=LEVEL)
-    for record in first:
-        yield packer.compress(record)
-    first.clear()
-    for record in records:
-        yield packer.compress(record)
+    return first
 
 
 def _headers(stream: io.BufferedReader) -> dict[str, str]:
@@ -117,8 +125,9 @@ def parse(archive: bytes) -> Iterator[dict]:
             "payload": payload}
 
 
-def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a record per row of ``pages`` (``page_id, url, html``), one archive per partition under ``path``.
+def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00:00Z",
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write a record per row of ``pages`` (``page_id, url, html``) into archives of a bounded size under ``path``.
 
     A null page is an empty payload.  Payloads under 100 bytes are always
     stored.  Rows repeated with the smallest id are all responses, and pages
@@ -134,21 +143,14 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
         "page_id", "url", "payload_bytes", "digest", refers.alias("refers_to"),
         F.when(refers.isNull(), F.col("payload")).alias("payload"))
 
-    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built = (build_record(dict(zip(batch.schema.names, row)), captured)
                  for batch in batches for row in zip(*[(v.as_py() for v in c) for c in batch.columns]))
-        waiting, size = [], 0
-        for frame in compress(built):
-            waiting.append(frame)
-            size += len(frame)
-            if size >= SAMPLE_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(waiting, pa.binary())], ["value"])
-                waiting, size = [], 0
-        if waiting:
-            yield pa.RecordBatch.from_arrays([pa.array(waiting, pa.binary())], ["value"])
-
-    frames = records.mapInArrow(archive, "value binary")
-    frames.select(F.col("value").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+        for archive in compress(built, archive_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], ["value"])
+
+    packed = records.mapInArrow(archives, "value binary").select(F.col("value").cast("string"))
+    packed.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

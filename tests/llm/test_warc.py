@@ -1,4 +1,6 @@
 import hashlib
+import random
+import string
 
 from propel.llm import warc
 
@@ -22,6 +24,18 @@ def test_pages_come_back_from_the_archives(spark, tmp_path):
             assert (r.record_type, r.refers_to, bytes(r.payload)) == ("response", None, payload)
 
 
+def test_archives_are_closed_at_their_size(spark, tmp_path):
+    """Made-up pages of random letters, which hardly shrink."""
+    rng = random.Random(4)
+    rows = [(i, "u", "".join(rng.choices(string.ascii_letters, k=20_000))) for i in range(600)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"), archive_bytes=1 << 20)
+    sizes = [f.stat().st_size for f in (tmp_path / "archives").glob("part-*")]
+    assert len(sizes) > 4 and max(sizes) < 3 << 20
+    got = {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}
+    assert got == {i: html for i, _, html in rows}
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
