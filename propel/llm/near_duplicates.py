@@ -336,11 +336,12 @@ def classes(docs: DataFrame) -> DataFrame:
 def representatives(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stand for their class, all columns unchanged; repeated rows of one stay once."""
     keys = classes(docs).where("kept and digest is not null").select(
-        F.xxhash64("doc_id", "digest").alias("kept_key")).distinct()
+        F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    keyed = row.withColumn("row_key", F.xxhash64("document.doc_id", F.unhex(F.md5("document.text"))))
+    keyed = row.withColumn("id", F.col("document.doc_id")).withColumn("digest", F.unhex(F.md5("document.text")))
     without_text = keyed.where("document.text is null")
-    kept = keyed.join(keys, F.col("row_key") == F.col("kept_key"), "left_semi").dropDuplicates(["row_key"])
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    kept = keyed.join(keys, same, "left_semi").dropDuplicates(["id", "digest"])
     return kept.unionByName(without_text).select("document.*")
 
 
