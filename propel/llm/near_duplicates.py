@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 14, 4
 # For each round of leaders, its kinds of buckets: the bands that must agree besides the first, as distances from it.
 ROUNDS = (((),), ((), (1,), (2,), (3,), (1, 3)))
-# Document frequencies are counted for this many groups of shingles, whatever the corpus size.
-FREQUENCY_SLOTS = 1 << 18
+# Shingles in fewer than one of so many texts all count as equally rare; the others' frequencies are counted exactly.
+RARE = 1000
+# While looking for frequent shingles, a task keeps at most this many.
+TRACKED = 1 << 20
 # Damps the inverse document frequency: a shingle in a third of all texts still weighs 0.95 of a rare one, since
 # copies of a large group must not make their own text worthless.
 IDF_PRIOR = 1000.0
@@ -72,30 +75,102 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (packed >> np.uint64(48)).astype(np.int64), packed & np.uint64((1 << 48) - 1), counts
 
 
-def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Weight factor per shingle slot from all of ``texts`` (one string column)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, seen = np.zeros(FREQUENCY_SLOTS, np.int64), 0
-        for batch in batches:
-            seen += batch.num_rows
-            for part in textops.chunks(batch.column(0)):
-                _, hashed, _ = shingles(part)
-                found += np.bincount((hashed % np.uint64(FREQUENCY_SLOTS)).astype(np.int64), minlength=FREQUENCY_SLOTS)
-        slots = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(found[slots], seen))],
-                                         ["slot", "n"])
+class ShingleWeights(NamedTuple):
+    """Inverse document frequencies: sorted hashes of the frequent shingles, a weight for each, and that of all others."""
+
+    frequent: np.ndarray
+    weight: np.ndarray
+    rare: float
+
+    def of(self, hashed: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.full(len(hashed), self.rare, np.float32)
+        at = np.minimum(np.searchsorted(self.frequent, hashed), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == hashed, self.weight[at], np.float32(self.rare))
 
-    counted = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    slot, n = counted["slot"].to_numpy(), counted["n"].to_numpy()
-    frequency = np.zeros(FREQUENCY_SLOTS)
-    frequency[slot[slot >= 0]] = n[slot >= 0]
-    total = n[slot < 0].sum() + 1
-    return np.log(IDF_PRIOR + total / np.maximum(1, np.minimum(frequency, total))).astype(np.float32)
 
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
 
-def weights(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def locally_frequent(parts: Iterator[np.ndarray], tracked: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes with an upper bound of how often each occurs in ``parts``, from at most about ``2 * tracked`` counters.
+
+    When the counters run out, all are lowered alike until half are free.  A
+    hash that is missing occurs at most as often as they were lowered.
+    """
+    keys, counts, waiting, lowered = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, 0
+
+    def settle() -> None:
+        nonlocal keys, counts, waiting, lowered
+        key, count = _summed(keys, counts)
+        if len(key) > tracked:
+            cut = int(np.partition(count, -(tracked // 2))[-(tracked // 2)])
+            key, count, lowered = key[count > cut], count[count > cut] - cut, lowered + cut
+        keys, counts, waiting = [key], [count], 0
+
+    for part in parts:
+        keys.append(part.astype(np.int64))
+        counts.append(np.ones(len(part), np.int64))
+        waiting += len(part)
+        if waiting >= tracked:
+            settle()
+    settle()
+    return keys[0], counts[0] + lowered
+
+
+def document_frequencies(texts: DataFrame) -> ShingleWeights:
+    """Shingle weights from all of ``texts`` (one string column), in two passes.
+
+    A shingle that one in ``RARE`` texts has is about as frequent in some
+    partitions, so the first pass finds candidates partition by partition and
+    the second counts them exactly.  There are at most a few thousand times as
+    many candidates as an average text has shingles, whatever the corpus size.
+    """
+    total = texts.count() + 1
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+
+        def parts() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for batch in batches:
+                seen += batch.num_rows
+                for part in textops.chunks(batch.column(0)):
+                    yield shingles(part)[1]
+
+        key, most = locally_frequent(parts(), TRACKED)
+        near = most * 2 * RARE >= seen
+        yield pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(most[near])], ["shingle", "n"])
+
+    found = texts.mapInArrow(find, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    # Partitions that did not name a shingle hold less than half of the frequency asked for.
+    wanted = np.sort(found.where(F.col("n") >= max(2.0, total / (2 * RARE))).select("shingle").toArrow()["shingle"].to_numpy())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(wanted) + 1, np.int64)
+        for batch in batches:
+            for part in textops.chunks(batch.column(0)):
+                hashed = shingles(part)[1].astype(np.int64)
+                at = np.searchsorted(wanted, hashed)
+                at[np.append(wanted, -1)[at] != hashed] = len(wanted)
+                n += np.bincount(at, minlength=len(n))
+        at = np.flatnonzero(n[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(wanted[at]), pa.array(n[at])], ["shingle", "n"])
+
+    rare = float(np.log(IDF_PRIOR + min(total, RARE)))
+    if not len(wanted):
+        return ShingleWeights(np.zeros(0, np.uint64), np.zeros(0, np.float32), rare)
+    counted = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= max(2.0, total / RARE)).orderBy("shingle").toArrow()
+    weight = np.log(IDF_PRIOR + total / counted["n"].to_numpy()).astype(np.float32)
+    return ShingleWeights(counted["shingle"].to_numpy().astype(np.uint64), weight, rare)
+
+
+def weights(column: pa.Array, idf: ShingleWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row, hashed, counts = shingles(column)
-    return row, hashed, counts * idf[(hashed % np.uint64(len(idf))).astype(np.int64)]
+    return row, hashed, counts * idf.of(hashed.astype(np.uint64))
 
 
 @lru_cache(maxsize=1)
@@ -106,7 +181,7 @@ def _quantiles() -> tuple[np.ndarray, np.ndarray]:
     return r.astype(np.float32), np.log(r).astype(np.float32)
 
 
-def draws(column: pa.Array, idf: np.ndarray) -> np.ndarray:
+def draws(column: pa.Array, idf: ShingleWeights) -> np.ndarray:
     """The consistent weighted samples of each text, one column per hash function; all zero without words."""
     gamma, log_gamma = _quantiles()
     out = np.zeros((len(column), BANDS * BAND_DRAWS), np.uint64)
@@ -132,7 +207,7 @@ def draws(column: pa.Array, idf: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(text: Column, idf: np.ndarray) -> Column:
+def band_keys(text: Column, idf: ShingleWeights) -> Column:
     """One key per band of draws; null for a text without words."""
     @F.arrow_udf("array<long>")
     def keyed(column: pa.Array) -> pa.Array:
@@ -150,7 +225,7 @@ def band_keys(text: Column, idf: np.ndarray) -> Column:
     return keyed(text)
 
 
-def similarity(a: Column, b: Column, idf: np.ndarray) -> Column:
+def similarity(a: Column, b: Column, idf: ShingleWeights) -> Column:
     """Weighted Jaccard similarity of two texts' shingles; 0 when neither has words."""
     @F.arrow_udf("double")
     def compared(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -177,7 +252,7 @@ def longer_texts(left: pa.Array, right: pa.Array) -> pa.Array:
     return pc.if_else(longer, left, right)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, idf: ShingleWeights) -> DataFrame:
     """Those of the ``u, v`` text digests whose similarity reaches the threshold."""
     left = texts.select(F.col("digest").alias("u"), F.col("text").alias("left"))
     right = texts.select(F.col("digest").alias("v"), F.col("text").alias("right"))
@@ -204,7 +279,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return tables.saved(members.join(digests, "digest", "left_semi"), "unsettled")
 
 
-def _levels(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _levels(column: pa.Array, idf: ShingleWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, key and weight of every shingle, with a key of its own for each repetition within a text.
 
     The weight that two texts share is then the sum over their common keys.
@@ -215,13 +290,13 @@ def _levels(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         level = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         hashed = np.repeat(hashed, counts).astype(np.uint64)
         key = textops.mix(hashed + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        parts.append((np.repeat(row, counts) + at, key, idf[(hashed % np.uint64(len(idf))).astype(np.int64)]))
+        parts.append((np.repeat(row, counts) + at, key, idf.of(hashed)))
         at += len(part)
     row, key, weight = (np.concatenate(x) for x in zip(*parts))
     return row, key, weight
 
 
-def similar_pairs(left: pa.Array, right: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(left: pa.Array, right: pa.Array, idf: ShingleWeights) -> tuple[np.ndarray, np.ndarray]:
     """The places of all pairs, one text from each side, whose similarity reaches the threshold."""
     (row, key, weight), (other_row, other_key, other_weight) = _levels(left, idf), _levels(right, idf)
     total = np.bincount(row, weight, len(left))[:, None] + np.bincount(other_row, other_weight, len(right))
@@ -242,7 +317,7 @@ def similar_pairs(left: pa.Array, right: pa.Array, idf: np.ndarray) -> tuple[np.
     return np.nonzero((shared > 0) & (shared >= SIMILARITY * (total - shared)))
 
 
-def _remaining_links(members: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+def _remaining_links(members: DataFrame, texts: DataFrame, idf: ShingleWeights) -> DataFrame:
     """``u, v``: the classes joined by a similar pair of texts in any bucket that holds several classes.
 
     In each bucket the texts outside its largest class are compared with all

@@ -57,7 +57,8 @@ def test_similar_pairs_equal_the_pairwise_similarity(spark):
     rng = random.Random(6)
     base = [f"w{rng.randrange(30)}" for _ in range(80)] + ["again"] * 40
     texts = [" ".join(base[:rng.randrange(60, 121)]) for _ in range(30)] + ["", "one two"]
-    idf = np.linspace(1, 2, near_duplicates.FREQUENCY_SLOTS).astype(np.float32)
+    some = np.unique(near_duplicates.shingles(pa.array(texts))[1])[::2]
+    idf = near_duplicates.ShingleWeights(some, np.linspace(1, 2, len(some)).astype(np.float32), 2.5)
     i, j = near_duplicates.similar_pairs(pa.array(texts), pa.array(texts), idf)
     pairs = spark.createDataFrame([(a, b, x, y) for a, x in enumerate(texts) for b, y in enumerate(texts)],
                                   "i long, j long, x string, y string")
@@ -67,13 +68,45 @@ def test_similar_pairs_equal_the_pairwise_similarity(spark):
 
 def test_draws_agree_as_often_as_texts_are_similar():
     import pyarrow as pa
-    idf = np.ones(near_duplicates.FREQUENCY_SLOTS, np.float32)
+    idf = near_duplicates.ShingleWeights(np.zeros(0, np.uint64), np.zeros(0, np.float32), 1.0)
     words = [f"w{i}" for i in range(4000)]
     pair = pa.array([" ".join(words), " ".join(words[:3000])])
     drawn = near_duplicates.draws(pair, idf)
     assert abs((drawn[0] == drawn[1]).mean() - 0.75) < 0.2
 
 
+def test_frequent_shingles_are_counted_exactly_with_few_counters(spark, monkeypatch):
+    """Made-up texts with one phrase in a third, one in a fiftieth, and words of their own."""
+    import pyarrow as pa
+    monkeypatch.setattr(near_duplicates, "RARE", 100)
+    monkeypatch.setattr(near_duplicates, "TRACKED", 4000)
+    phrases = {3: "one phrase that many share", 50: "another phrase that some share"}
+    for n in (3000, 12000):
+        texts = [" ".join([p for every, p in phrases.items() if i % every == 0] + [
+            " ".join(f"w{i}x{j}" for j in range(12))]) for i in range(n)]
+        docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+        found = near_duplicates.document_frequencies(docs)
+        common, some, own = found.of(near_duplicates.shingles(pa.array([*phrases.values(), "words of its own here"]))[1])
+        assert np.isclose(common, np.log(1000 + (n + 1) / (n // 3)))
+        assert np.isclose(some, np.log(1000 + (n + 1) / (n // 50)))
+        assert common < some < own and np.isclose(own, np.log(1100))
+
+
+def test_most_pairs_of_a_table_that_are_alike_share_a_class(spark):
+    """Against an exact search by plain five-word similarity."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = spark.read.parquet(f"{source}/documents.parquet").where("text is not null").select("doc_id", "text").collect()
+    sets = {r.doc_id: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for r in rows if (w := r.text.split())}
+    holders = {}
+    for i, own in sets.items():
+        for shingle in own:
+            holders.setdefault(shingle, []).append(i)
+    near = {(a, b) for ids in holders.values() for a in ids for b in ids if a < b}
+    near = {(a, b) for a, b in near if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    found = {r.doc_id: r.class_id for r in near_duplicates.document_classes(spark, source).collect()}
+    assert len(near) > 20 and sum(found[a] == found[b] for a, b in near) >= 0.9 * len(near)
+
+
 def test_odd_rows(spark):
     rows = [(1, "one two", "a"), (2, "one two", None), (2, "one two", None), (None, "one two", "b"), (3, None, "c"),
             (4, "", "d"), (5, " \n ", "e"), (6, "other " * 50_000, "f")]
