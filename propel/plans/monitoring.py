@@ -49,7 +49,8 @@ def score_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     pop = populations_by_month(accounts, run_dates)
     pop_size = pop.groupBy("run_date").agg(F.count(F.lit(1)).alias("population"))
     scored = scores.select(*GROUP, F.trunc("rpt_mth", "month").alias("run_date"), *KEYS).distinct()
-    marked = scored.join(pop.withColumn("_in", F.lit(True)), ["run_date", *KEYS], "left")
+    # The population has a row per account and month, far more than its input file suggests, so it is never broadcast.
+    marked = scored.join(pop.withColumn("_in", F.lit(True)).hint("merge"), ["run_date", *KEYS], "left")
     agg = marked.groupBy(*GROUP, "run_date").agg(
         F.count(F.lit(1)).alias("scored_accounts"),
         F.count_if(F.col("_in").isNotNull()).alias("covered"))

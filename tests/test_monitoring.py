@@ -1,5 +1,6 @@
 """Monitoring jobs against brute-force pandas versions."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -7,7 +8,7 @@ import numpy as np
 from propel.plans import monitoring
 from propel.plans.training_data import training_sets
 from propel.functions.dates import month_starts
-from propel.sources.tables import read_table
+from propel.sources.tables import SCHEMAS, SCORE_HISTORY, read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -42,3 +43,13 @@ def test_feature_drift_matches_brute_force(spark):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-12), k
+
+
+def test_populations_are_not_broadcast(spark, tmp_path):
+    account = (1, 2, "V", "A1", "A", dt.date(2020, 1, 1), None)
+    score = {"cust_id": 1, "acct_num": 2, "rpt_mth": dt.date(2024, 6, 30), "score_model_id": "M"}
+    for name, rows in (("accounts", [account]), ("score_history", [tuple(score.get(c) for c in SCORE_HISTORY.names)])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    coverage = monitoring.score_coverage_check(spark, str(tmp_path))
+    assert "SortMergeJoin" in coverage._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in coverage.collect()] == [("M", dt.date(2024, 6, 30), 1, 1, 1, 1.0, 0)]
