@@ -109,6 +109,6 @@ def upgrade_cohorts(purchases: DataFrame, accounts: DataFrame, months) -> DataFr
                 .groupBy("rpt_mth", *KEYS)
                 .agg(F.max("pymnt_dt").alias("upg_dt")))
     prior_end = F.date_sub(F.col("rpt_mth"), 1)
-    return (upgrades.join(account_open_until(accounts), KEYS, "inner")
+    return (upgrades.join(account_open_until(accounts).hint("merge"), KEYS, "inner")
             .where(F.col("_any_open") | (F.col("_last_term") > prior_end))
             .select("rpt_mth", *KEYS, "upg_dt"))

@@ -141,11 +141,12 @@ def training_sets(purchases: DataFrame, accounts: DataFrame, snapshot: DataFrame
     base = cohorts.upgrade_cohorts(purchases, accounts, months)
     targets = (cohorts.monthly_targets(purchases).where(F.col("target_mth").isin(months))
                .select(F.col("target_mth").alias("rpt_mth"), *KEYS, F.col("pymnt_dt").alias("_tgt")))
-    labelled = (base.join(targets, ["rpt_mth", *KEYS], "left")
+    # All of these have a row per account and month, so they are merged and never broadcast.
+    labelled = (base.join(targets.hint("merge"), ["rpt_mth", *KEYS], "left")
                 .select("rpt_mth", *KEYS, F.when(F.col("_tgt") == F.col("upg_dt"), F.lit(1)).alias("acc_flag")))
     snap = features.snapshot_features_by_month(base, snapshot, months)
     trail = features.trailing_features_by_month(base, purchases, months)
-    out = labelled.join(snap, ["rpt_mth", *KEYS], "left").join(trail, ["rpt_mth", *KEYS], "left")
+    out = labelled.join(snap.hint("merge"), ["rpt_mth", *KEYS], "left").join(trail.hint("merge"), ["rpt_mth", *KEYS], "left")
     money = features.MONEY
     return out.select(
         "rpt_mth", *KEYS, F.col("acc_flag").cast("int").alias("acc_flag"),

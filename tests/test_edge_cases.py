@@ -281,3 +281,22 @@ def test_running_totals_keep_groups_without_a_name(spark):
     rows = spark.createDataFrame([(None, 1.0, 2), (None, 2.0, 3), ("a", 1.0, 5)], "g string, v double, n long")
     got = ranking.running_totals(rows, ["g"], "v", ["n"]).collect()
     assert sorted((str(r.g), r.v, r.n_below) for r in got) == [("None", 1.0, 0), ("None", 2.0, 2), ("a", 1.0, 0)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+LINE = (1, 2, dt.date(2024, 6, 3), dt.date(2024, 6, 1), "Y", "Accessories", "N", None, 1)
+
+
+def test_account_level_tables_are_merged_not_broadcast(spark):
+    from propel.plans.training_data import training_sets
+
+    month = dt.date(2024, 6, 1)
+    purchases = spark.createDataFrame([LINE], PURCHASES)
+    accounts = spark.createDataFrame([(1, 2, "V", "A1", "A", dt.date(2020, 1, 1), None)], ACCOUNTS)
+    snapshot = spark.createDataFrame([(1, 2, dt.date(2024, 5, 1), dt.date(2024, 5, 1), 3, 1, 9)], ACCOUNT_SNAPSHOT)
+    table = training_sets(purchases, accounts, snapshot, [month])
+    assert "SortMergeJoin" in plan_of(table) and "BroadcastHashJoin" not in plan_of(table)
+    assert [tuple(r) for r in table.collect()] == [(month, 1, 2, 1, 3, 1, 9, 0, 0)]
