@@ -126,10 +126,11 @@ def late_report_audit(purchases: DataFrame) -> DataFrame:
 def duplicate_line_audit(purchases: DataFrame) -> DataFrame:
     """Per report month, lines, distinct lines and extra copies.
 
-    Identical lines are first counted per distinct row (map-side combined),
-    then rolled up per month.
+    Lines are dealt out by their content before they are counted per distinct
+    row: most are unique, so counting them where they are read would hold a
+    whole input split in memory.  Counts are then rolled up per month.
     """
-    per_row = purchases.groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = purchases.repartition(*purchases.columns).groupBy(*purchases.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy("rpt_mth")
             .agg(F.sum("_n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
             .withColumn("extra_copies", F.col("lines") - F.col("distinct_lines")))

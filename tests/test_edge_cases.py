@@ -300,3 +300,13 @@ def test_account_level_tables_are_merged_not_broadcast(spark):
     table = training_sets(purchases, accounts, snapshot, [month])
     assert "SortMergeJoin" in plan_of(table) and "BroadcastHashJoin" not in plan_of(table)
     assert [tuple(r) for r in table.collect()] == [(month, 1, 2, 1, 3, 1, 9, 0, 0)]
+
+
+def test_lines_are_dealt_out_before_they_are_counted(spark):
+    from propel.operators import audits
+
+    audit = audits.duplicate_line_audit(spark.createDataFrame([LINE, LINE, (2, *LINE[1:])], PURCHASES))
+    # Nothing is counted below the lowest exchange.
+    plan = plan_of(audit)
+    assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+    assert [tuple(r) for r in audit.collect()] == [(dt.date(2024, 6, 1), 3, 2, 1)]
