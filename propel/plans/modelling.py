@@ -12,7 +12,7 @@ from .. import ACCOUNT_KEYS
 from ..functions.dates import add_months
 from ..operators import features, metrics, models, ranking, sampling
 from ..operators.preprocess import FREQUENCY_SPLITS, UNITS_SPLITS, MaxFillImputer, lowercase_columns
-from ..session import ensure_checkpoint_dir, join_path, output_root
+from ..session import ensure_checkpoint_dir, join_path, output_root, scratch_path
 from ..sources import files
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
@@ -176,9 +176,11 @@ def model_roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     model.write().overwrite().save(path)
     fresh = spark.newSession()
     reloaded = PipelineModel.read().session(fresh).load(path)
-    rows = scoring_input(spark, source_dir)
-    a = models.score(model, rows).select(*KEYS, F.col("prob").alias("_a"))
-    b = models.score(reloaded, scoring_input(fresh, source_dir)).select(*KEYS, F.col("prob").alias("_b"))
+    # Both models score the same stored rows, so the features are computed once.
+    rows = scratch_path(spark, "roundtrip-input")
+    scoring_input(spark, source_dir).write.parquet(rows)
+    a = models.score(model, spark.read.parquet(rows)).select(*KEYS, F.col("prob").alias("_a"))
+    b = models.score(reloaded, fresh.read.parquet(rows)).select(*KEYS, F.col("prob").alias("_b"))
     j = a.join(b, KEYS, "full")
     return j.agg(F.count(F.lit(1)).alias("rows_compared"),
                  F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).alias("max_abs_diff"))
