@@ -135,10 +135,14 @@ def training_sets(purchases: DataFrame, accounts: DataFrame, snapshot: DataFrame
     """Training tables of several report months as one plan, tagged with ``rpt_mth``.
 
     Cohorts, targets, snapshots and trailing windows of all months come from
-    one pass over each input instead of one pass per month.
+    one pass over each input instead of one pass per month.  The cohorts feed
+    several branches of the plan, so they are written to the scratch folder first.
     """
     months = [ReportWindow.of(m).month for m in months]
-    base = cohorts.upgrade_cohorts(purchases, accounts, months)
+    spark = purchases.sparkSession
+    kept = scratch_path(spark, "upgrade-cohorts")
+    cohorts.upgrade_cohorts(purchases, accounts, months).write.parquet(kept)
+    base = spark.read.parquet(kept)
     targets = (cohorts.monthly_targets(purchases).where(F.col("target_mth").isin(months))
                .select(F.col("target_mth").alias("rpt_mth"), *KEYS, F.col("pymnt_dt").alias("_tgt")))
     # All of these have a row per account and month, so they are merged and never broadcast.

@@ -126,6 +126,14 @@ def test_backfill_resumes_without_duplicates(spark):
     assert resumed.count() == resumed.select("rpt_mth", "cust_id", "acct_num").distinct().count()
 
 
+def test_backfill_derives_the_cohorts_once(spark):
+    import datetime as dt
+
+    inputs = [read_table(spark, data_dir("sf0.001"), name) for name in training_data.INPUTS]
+    table = training_data.training_sets(*inputs, [dt.date(2024, 5, 1), dt.date(2024, 6, 1)])
+    assert "acct_term_dt" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scoring_features_are_zlib_orc(spark):
     from propel.plans import scoring_data
     from propel.sources.sinks import table_location
