@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import ACCOUNT_KEYS
 from ..operators.cohorts import TARGET_CHANNEL, TARGET_CLASS
 from ..session import join_path
-from ..sources.ingest import known_accounts, purchase_checks
+from ..sources.ingest import known_accounts, purchase_checks, unknown_accounts
 from ..sources.tables import PURCHASES
 
 KEYS = list(ACCOUNT_KEYS)
@@ -34,28 +35,35 @@ def start_purchase_ingest(spark: SparkSession, landing_dir: str, accounts: DataF
                           max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Validate streamed purchase lines against the static account master.
 
-    Passing lines are appended to ``clean_dir`` partitioned by ``rpt_mth``;
-    failing lines, with their reason, to ``quarantine_dir``.  Each sink is a
-    file sink with its own checkpoint, which commits every micro-batch
-    exactly once, so restarts neither skip nor repeat input files.
+    Passing lines go to ``clean_dir`` and failing lines, with their reason,
+    to ``quarantine_dir``, both partitioned by ``rpt_mth``.  Each micro-batch
+    has its own ``batch=<id>`` folder in them, written with overwrite, so
+    replaying a batch after a failure neither skips nor repeats lines.
     """
     # The static side is computed once and kept for every micro-batch.
     known = known_accounts(accounts).persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = purchase_checks(purchase_stream(spark, landing_dir, max_files_per_trigger), accounts, known)
-    queries = []
-    for name, rows, path in (
-            ("clean", tagged.where(F.col("reason").isNull()).drop("reason"), clean_dir),
-            ("quarantine", tagged.where(F.col("reason").isNotNull()), quarantine_dir)):
-        writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("rpt_mth")
-                  .option("checkpointLocation", join_path(checkpoint_dir, name)))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start(path))
-    return queries
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Kept and counted first, so that Spark knows how few there are when it plans the join with the lines.
+        unknown = unknown_accounts(batch, known).persist(StorageLevel.MEMORY_AND_DISK)
+        unknown.count()
+        tagged = purchase_checks(batch, accounts, unknown)
+        for rows, path in ((tagged.where(F.col("reason").isNull()).drop("reason"), clean_dir),
+                           (tagged.where(F.col("reason").isNotNull()), quarantine_dir)):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rpt_mth")
+             .parquet(join_path(path, f"batch={batch_id}")))
+        unknown.unpersist()
+
+    writer = (purchase_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return [writer.start()]
 
 
 def read_clean_purchases(spark: SparkSession, clean_dir: str) -> DataFrame:
-    """Committed output of the ingest stream (uncommitted files are ignored)."""
-    return spark.read.parquet(clean_dir).select(*[f.name for f in PURCHASES.fields])
+    """The passing lines of all micro-batches."""
+    schema = T.StructType([*PURCHASES.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(clean_dir).select(*PURCHASES.names)
 
 
 def target_updates(purchases: DataFrame) -> DataFrame:

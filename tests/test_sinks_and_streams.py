@@ -102,6 +102,28 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     assert_same(stream.read_clean_purchases(spark, os.path.join(root, "clean")), d, PURCHASES_INGEST_VALIDATED_SQL)
 
 
+def test_streamed_lines_are_not_shuffled_to_find_unknown_accounts(spark):
+    paid, reported = "DATE'2024-05-03' AS pymnt_dt", "DATE'2024-05-01' AS rpt_mth"
+    accounts = spark.range(50_000).selectExpr("id AS cust_id", "id % 7 AS acct_num")
+    lines = spark.range(50_000).selectExpr("id AS cust_id", "id % 7 AS acct_num", paid, reported).unionByName(spark.sql(
+        f"SELECT 1L AS cust_id, 9L AS acct_num, {paid}, {reported} UNION ALL SELECT 1L, 9L, DATE'2024-05-03', DATE'2024-05-01' "
+        "UNION ALL SELECT NULL, 1L, DATE'2024-05-03', DATE'2024-05-01' UNION ALL SELECT 2L, 2L, DATE'2024-05-03', DATE'2024-04-01'"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        unknown = ingest.unknown_accounts(lines, ingest.known_accounts(accounts)).persist()
+        assert unknown.count() == 1
+        tagged = ingest.purchase_checks(lines, accounts, unknown)
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan.split("InMemoryRelation")[0]
+        count = lambda df: sorted(map(tuple, df.groupBy("reason").count().collect()), key=str)
+        assert count(tagged) == count(ingest.purchase_checks(lines, accounts))
+        assert dict(count(tagged)) == {None: 50_000, "unknown_account": 3, "reported_before_payment_month": 1}
+        unknown.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_target_stream_updates_months(spark):
     d = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="tstream-")
